@@ -138,3 +138,17 @@ def known_for_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Known-for lists split into entries and checked against the titles."""
     people, titles = _tables(spark, folder, "name_basics", "title_basics")
     return quality.known_for_resolution(people, titles)
+
+
+def stamp_load_date(spark: SparkSession, folder: str, run_instant: str = "2024-03-05 06:00:00.000") -> DataFrame:
+    """The ratings stamped with a run instant's zero-padded year, month and day."""
+    from marquee.operators.dated_tables import stamp_load_date as stamp
+
+    return stamp(read_table(spark, folder, "title_ratings"), run_instant)
+
+
+def clean_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned value per job-settings key, the latest setting winning."""
+    from marquee.operators.settings import clean_settings as clean
+
+    return clean(read_table(spark, folder, "job_settings"))
