@@ -45,7 +45,7 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
+def session_setting(spark: SparkSession, key: str, value: str):
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -110,7 +110,7 @@ def replace_day(spark: SparkSession, df: DataFrame, table: str, run_instant, fmt
         drop_day(spark, table, run_instant)
         return
     ordered = stamped.select(*spark.table(table).columns)
-    with _session_setting(spark, _OVERWRITE_MODE, "dynamic"):
+    with session_setting(spark, _OVERWRITE_MODE, "dynamic"):
         ordered.write.insertInto(table, overwrite=True)
 
 

@@ -152,3 +152,85 @@ def clean_settings(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.operators.settings import clean_settings as clean
 
     return clean(read_table(spark, folder, "job_settings"))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "delivery_lines")
+
+
+def count_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and expected data lines of every delivered file."""
+    from marquee.plans import deliveries
+
+    return deliveries.count_file_lines(_lines(spark, folder))
+
+
+def parse_ratings_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered ratings line, parsed permissively, with its delivery."""
+    from marquee.plans import deliveries
+
+    return deliveries.parse_ratings_deliveries(_lines(spark, folder))
+
+
+def parse_basics_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered title line, parsed permissively, with its delivery."""
+    from marquee.plans import deliveries
+
+    return deliveries.parse_basics_deliveries(_lines(spark, folder))
+
+
+def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed delivered ratings lines with the reason."""
+    from marquee.plans import deliveries
+
+    return deliveries.quarantine_malformed_lines(_lines(spark, folder))
+
+
+def validate_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check, data lines and malformed lines of every delivered file."""
+    from marquee.plans import deliveries
+
+    return deliveries.validate_delivery_files(_lines(spark, folder))
+
+
+def latest_rating_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest delivered rating and votes of every title."""
+    from marquee.plans import deliveries
+
+    return deliveries.latest_rating_per_title(_lines(spark, folder))
+
+
+def upsert_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings extract merged with the newest delivered ratings."""
+    from marquee.plans import deliveries
+
+    delivered = deliveries.latest_rating_per_title(_lines(spark, folder))
+    return deliveries.merge_ratings(read_table(spark, folder, "title_ratings"), delivered)
+
+
+def ratings_day_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title and delivered day, the change since its previous delivered day."""
+    from marquee.plans import deliveries
+
+    return deliveries.ratings_day_changes(_lines(spark, folder))
+
+
+def top_titles_per_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-20 movies recomputed for every delivered business day."""
+    from marquee.plans import deliveries
+
+    return deliveries.top_titles_per_load_day(_lines(spark, folder), read_table(spark, folder, "title_basics"))
+
+
+def title_changes_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered titles classified as new, changed or unchanged against the extract."""
+    from marquee.plans import deliveries
+
+    return deliveries.title_changes_from_deliveries(_lines(spark, folder), read_table(spark, folder, "title_basics"))
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery with its lateness and delivery number."""
+    from marquee.plans import deliveries
+
+    return deliveries.late_deliveries(_lines(spark, folder))

@@ -14,13 +14,23 @@ TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
+def _connect(folder: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
+    return _connect(folder).execute(sql).fetchdf()
+
+
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
 
 
 def _norm(v):
@@ -66,10 +76,10 @@ def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(df, folder: str, sql: str) -> None:
-    expected = duckdb_rows(folder, sql)
-    assert list(expected.columns) == df.columns, (list(expected.columns), df.columns)
+    columns, expected = duckdb_result(folder, sql)
+    assert columns == df.columns, (columns, df.columns)
     got = normalized(spark_rows(df))
-    want = normalized(frame_rows(expected))
+    want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
