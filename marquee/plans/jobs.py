@@ -234,3 +234,56 @@ def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans import deliveries
 
     return deliveries.late_deliveries(_lines(spark, folder))
+
+
+def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of votes per title type."""
+    from marquee.operators.sketches import vote_quantiles
+
+    titles, ratings = _tables(spark, folder, "title_basics", "title_ratings")
+    return vote_quantiles(titles, ratings)
+
+
+def approx_distinct_people_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit rows and approximate distinct people per title type."""
+    from marquee.operators.sketches import distinct_people_per_type
+
+    credits, titles = _tables(spark, folder, "title_principals", "title_basics")
+    return distinct_people_per_type(credits, titles)
+
+
+def approx_heavy_credit_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """People holding at least one percent of all credit rows."""
+    from marquee.operators.sketches import heavy_hitters
+
+    (credits,) = _tables(spark, folder, "title_principals")
+    return heavy_hitters(credits, "nconst")
+
+
+def co_credit_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the co-credit graph, named by their smallest person id."""
+    from marquee.operators.graph import connected_components
+
+    (credits,) = _tables(spark, folder, "title_principals")
+    return connected_components(credits)
+
+
+def collaboration_distance(spark: SparkSession, folder: str, source: str = "nm0000001") -> DataFrame:
+    """Shared-title hops from one person to everyone reachable."""
+    from marquee.operators.graph import collaboration_distance as distance
+
+    (credits,) = _tables(spark, folder, "title_principals")
+    return distance(credits, source)
+
+
+def people_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence score of every credited person over the co-credit graph, with the name if known."""
+    from pyspark.sql import functions as F
+
+    from marquee.operators.graph import people_rank as rank
+
+    credits, people = _tables(spark, folder, "title_principals", "name_basics")
+    ranked = rank(credits)
+    return ranked.join(people.select("nconst", "primaryName"), "nconst", "left").select(
+        "nconst", "primaryName", F.col("rank").alias("people_rank")
+    )
