@@ -318,6 +318,29 @@ def title_changes_from_deliveries(lines: DataFrame, titles: DataFrame) -> DataFr
     )
 
 
+def daily_line_counts(lines: DataFrame, close_after_days: int = 4) -> DataFrame:
+    """Per business day: deliveries that landed before the day closed, their data lines, and
+    the deliveries dropped as too late. Days without a counted delivery are left out."""
+    files = count_file_lines(lines).withColumn("business_date", business_date())
+    closes = F.to_timestamp_ntz(F.col("business_date")) + F.make_dt_interval(days=F.lit(close_after_days))
+    on_time = F.col("delivered_at") < closes
+    totals = files.groupBy("business_date").agg(
+        F.count(F.when(on_time, 1)).alias("files"),
+        F.coalesce(F.sum(F.when(on_time, F.col("data_lines"))), F.lit(0)).cast("bigint").alias("data_lines"),
+        F.count(F.when(~on_time, 1)).alias("late_dropped"),
+    )
+    return totals.filter(F.col("files") > 0)
+
+
+def top_titles_with_deliveries(lines: DataFrame, titles: DataFrame, ratings: DataFrame, k: int = 20) -> DataFrame:
+    """The top titles over the extract ratings merged with the newest delivered ones."""
+    from marquee.plans import report
+
+    merged = merge_ratings(ratings, latest_rating_per_title(lines))
+    top = report.top_titles(titles, merged.select("tconst", "averageRating", "numVotes"), k=k)
+    return top.select("tconst", "averageRating", "numVotes", MEAN, SCORE, RANK)
+
+
 def late_deliveries(lines: DataFrame, due_hours: int = 30) -> DataFrame:
     """Every delivery with its lateness against business day + ``due_hours`` and its delivery number."""
     files = lines.select(*DELIVERY_KEY).distinct().withColumn("business_date", business_date())
@@ -426,3 +449,17 @@ SELECT file_name, delivered_at, business_date,
        CAST(row_number() OVER (PARTITION BY file_name ORDER BY delivered_at) AS INTEGER) AS delivery_no
 FROM d
 """
+
+DAILY_LINE_COUNTS_SQL = _LINES_SQL + """
+, d AS (
+  SELECT file_name, delivered_at, any_value(business_date) AS business_date,
+         count(*) FILTER (WHERE NOT blank) - 1 AS data_lines
+  FROM f GROUP BY file_name, delivered_at
+), c AS (
+  SELECT *, delivered_at < CAST(business_date AS TIMESTAMP) + INTERVAL 4 DAY AS on_time FROM d
+)
+SELECT business_date, count(*) FILTER (WHERE on_time) AS files,
+       coalesce(sum(data_lines) FILTER (WHERE on_time), 0) AS data_lines,
+       count(*) FILTER (WHERE NOT on_time) AS late_dropped
+FROM c GROUP BY business_date HAVING count(*) FILTER (WHERE on_time) > 0
+"""

@@ -287,3 +287,10 @@ def people_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.join(people.select("nconst", "primaryName"), "nconst", "left").select(
         "nconst", "primaryName", F.col("rank").alias("people_rank")
     )
+
+
+def daily_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business day, on-time deliveries and data lines, and deliveries dropped as late."""
+    from marquee.plans import deliveries
+
+    return deliveries.daily_line_counts(_lines(spark, folder))
