@@ -294,3 +294,20 @@ def daily_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans import deliveries
 
     return deliveries.daily_line_counts(_lines(spark, folder))
+
+
+def predict_title_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted average rating of every title from its type, genres, runtime, year and credits."""
+    from marquee.operators.learn import predict_title_rating as predict
+
+    titles, ratings, credits = _tables(spark, folder, "title_basics", "title_ratings", "title_principals")
+    return predict(titles, ratings, credits)
+
+
+def classify_title_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres assigned to titles whose genres are missing."""
+    from marquee.operators.learn import classify_title_genres as classify
+
+    titles, credits, aliases = _tables(spark, folder, "title_basics", "title_principals", "title_akas")
+    assigned, _ = classify(titles, credits, aliases)
+    return assigned
