@@ -311,3 +311,11 @@ def classify_title_genres(spark: SparkSession, folder: str) -> DataFrame:
     titles, credits, aliases = _tables(spark, folder, "title_basics", "title_principals", "title_akas")
     assigned, _ = classify(titles, credits, aliases)
     return assigned
+
+
+def top_titles_with_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The top titles over the extract ratings merged with the newest delivered ratings."""
+    from marquee.plans import deliveries
+
+    titles, ratings = _tables(spark, folder, "title_basics", "title_ratings")
+    return deliveries.top_titles_with_deliveries(_lines(spark, folder), titles, ratings)
