@@ -34,20 +34,16 @@ def connected_components(credits: DataFrame) -> DataFrame:
         per_title = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("_c"))
         per_person = edges.join(per_title, "tconst").groupBy("nconst").agg(F.min("_c").alias("_c"))
         spread = labels.join(per_person, "nconst", "left").select(
-            "nconst", F.least("component", F.coalesce("_c", "component")).alias("component")
+            "nconst",
+            F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_c", "component")).alias("component"),
         )
         parent = spread.select(F.col("nconst").alias("_p"), F.col("component").alias("_pc"))
-        jumped = spread.join(parent, spread["component"] == parent["_p"], "left").select(
-            "nconst", F.least("component", F.coalesce("_pc", "component")).alias("component")
-        )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), "nconst")
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        jumped = materialize(spread.join(parent, spread["component"] == parent["_p"], "left").select(
+            "nconst", "_old", F.least("component", F.coalesce("_pc", "component")).alias("component")
+        ))
+        changed = jumped.filter(F.col("component") != F.col("_old")).limit(1).count()
+        labels = jumped.select("nconst", "component")
         if changed == 0:
             return labels
 

@@ -21,8 +21,12 @@ def orphan_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def distinct_credits(credits: DataFrame) -> DataFrame:
-    """One row per ``(tconst, ordering)`` credit; exact repeats collapse."""
-    return credits.dropDuplicates(["tconst", "ordering"])
+    """One row per ``(tconst, ordering)`` credit; exact repeats collapse.
+
+    Rows sharing ``(tconst, ordering)`` are whole copies, so a plain distinct
+    over the selected columns (a hash aggregate keyed on the credit) is enough.
+    """
+    return credits.distinct()
 
 
 def orphan_credits(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:

@@ -62,8 +62,11 @@ def line_text(line="line") -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line: repeated rows of the same (file_name, delivered_at, line_no) collapse."""
-    return lines.dropDuplicates(list(LINE_KEY))
+    """One row per line: repeated rows of the same (file_name, delivered_at, line_no) collapse.
+
+    Such rows are whole copies, so a distinct over the four columns is enough.
+    """
+    return lines.select(*LINE_KEY, "line").distinct()
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
