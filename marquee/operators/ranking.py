@@ -56,15 +56,20 @@ def rated_titles(
     ratings: DataFrame,
     title_type: str | None = None,
     join_partitions: int | None = None,
+    title_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Ratings joined to their titles on ``tconst`` (inner).
 
     With ``title_type`` only titles of exactly that type take part (no case or
     space folding). ``join_partitions`` optionally hash-partitions both inputs on
-    the key first. Columns: the ratings columns, then the other title columns.
+    the key first. ``title_columns`` keeps only those title columns, so that the
+    join shuffles narrow rows. Columns: the ratings columns, then the title columns.
     """
     if title_type is not None:
         titles = titles.filter(F.col("titleType") == F.lit(title_type))
+    if title_columns is not None:
+        titles = titles.select("tconst", *[c for c in title_columns if c != "tconst"])
+    ratings = ratings.select("tconst", "averageRating", "numVotes")
     titles = hash_partitioned(titles, join_partitions, "tconst")
     ratings = hash_partitioned(ratings, join_partitions, "tconst")
     return ratings.join(titles, "tconst")

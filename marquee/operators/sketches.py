@@ -24,7 +24,7 @@ def vote_quantiles(titles: DataFrame, ratings: DataFrame, quantiles=(0.5, 0.9, 0
     Each returned value is a vote count of the group whose rank is within
     1/``QUANTILE_ACCURACY`` of the asked quantile.
     """
-    rated = rated_titles(titles, ratings).filter(F.col("numVotes").isNotNull())
+    rated = rated_titles(titles, ratings, title_columns=("titleType",)).filter(F.col("numVotes").isNotNull())
     agg = rated.groupBy("titleType").agg(
         F.count(F.lit(1)).alias("rated_titles"),
         F.percentile_approx("numVotes", list(quantiles), QUANTILE_ACCURACY).alias("_q"),

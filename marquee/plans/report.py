@@ -49,9 +49,15 @@ def scored_movies(
     title_type: str = MOVIE,
     rule: ScoreRule = VOTES_PER_RATING,
     join_partitions: int | None = None,
+    title_columns=(),
 ) -> DataFrame:
-    """Rated titles of one exact type with the type's mean vote count and a score."""
-    rated = rated_titles(titles, ratings, title_type=title_type, join_partitions=join_partitions)
+    """Rated titles of one exact type with the type's mean vote count and a score.
+
+    Only ``title_columns`` of the titles are carried (none by default), so the
+    join and the mean's aggregate shuffle ids, ratings and votes only.
+    """
+    rated = rated_titles(titles, ratings, title_type=title_type, join_partitions=join_partitions,
+                         title_columns=title_columns)
     return with_score(with_overall_mean(rated), rule)
 
 
@@ -67,10 +73,14 @@ def top_titles(
 
     The mean is taken over all rated titles of the type. Adult titles and low
     vote counts are not excluded; NULL scores rank last and ties go to the
-    smaller ``tconst``.
+    smaller ``tconst``. The ranking runs on narrow rows; only the k winners,
+    broadcast (at most k rows), pick up their title columns from a scan of the
+    titles.
     """
     scored = scored_movies(titles, ratings, title_type, rule, join_partitions)
-    return top_k(scored, k).select(*TOP_TITLE_COLUMNS)
+    winners = F.broadcast(top_k(scored, k))
+    described = titles.filter(F.col("titleType") == F.lit(title_type)).join(winners, "tconst")
+    return described.select(*TOP_TITLE_COLUMNS)
 
 
 def rated_movie_scores(

@@ -23,7 +23,7 @@ from marquee.plans.report import TOP_K, scored_movies
 
 def title_type_mean_votes(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean vote count and number of rated titles per exact ``titleType`` (NULL is a group)."""
-    return rated_titles(titles, ratings).groupBy("titleType").agg(
+    return rated_titles(titles, ratings, title_columns=("titleType",)).groupBy("titleType").agg(
         F.avg("numVotes").cast("double").alias(MEAN),
         F.count(F.lit(1)).alias("rated_titles"),
     )
@@ -31,7 +31,8 @@ def title_type_mean_votes(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def top_titles_per_type(titles: DataFrame, ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` best rated titles of every type, each scored against its own type's mean."""
-    scored = with_score(with_group_mean(rated_titles(titles, ratings), "titleType"))
+    rated = rated_titles(titles, ratings, title_columns=("titleType",))
+    scored = with_score(with_group_mean(rated, "titleType"))
     return top_k_per_group(scored, ["titleType"], k).select(
         "titleType", "tconst", "averageRating", "numVotes", MEAN, SCORE, RANK
     )
@@ -39,7 +40,7 @@ def top_titles_per_type(titles: DataFrame, ratings: DataFrame, k: int = TOP_K) -
 
 def top_titles_per_genre(titles: DataFrame, ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each genre named in a movie's comma list, its ``k`` movies with the highest report score."""
-    scored = scored_movies(titles, ratings).filter(F.col("genres").isNotNull())
+    scored = scored_movies(titles, ratings, title_columns=("genres",)).filter(F.col("genres").isNotNull())
     by_genre = scored.withColumn("genre", F.explode(F.split("genres", ",", -1)))
     return top_k_per_group(by_genre, ["genre"], k, rank="genreRank").select(
         "genre", "tconst", SCORE, "genreRank"

@@ -63,7 +63,7 @@ def frames(spark, tmp_path_factory):
 
 
 def test_top_titles_ranks_ties_and_zero_rating(frames):
-    top = report.top_titles(frames["titles"], frames["ratings"], k=5).collect()
+    top = sorted(report.top_titles(frames["titles"], frames["ratings"], k=5).collect(), key=lambda r: r.scoreRank)
     assert [r.tconst for r in top] == ["tt02", "tt01", "tt03", "tt04", "tt07"]
     assert [r.scoreRank for r in top] == [1, 2, 3, 4, 5]
     assert all(r.averageNumberOfVotes == 400.0 for r in top)
@@ -73,12 +73,13 @@ def test_top_titles_ranks_ties_and_zero_rating(frames):
 
 
 def test_cut_at_k_breaks_ties_by_id(frames):
-    top = report.top_titles(frames["titles"], frames["ratings"], k=2).collect()
+    top = sorted(report.top_titles(frames["titles"], frames["ratings"], k=2).collect(), key=lambda r: r.scoreRank)
     assert [r.tconst for r in top] == ["tt02", "tt01"]
 
 
 def test_variant_score_rewards_high_ratings(frames):
-    top = report.top_titles(frames["titles"], frames["ratings"], k=5, rule=RATING_WEIGHTED).collect()
+    top = sorted(report.top_titles(frames["titles"], frames["ratings"], k=5, rule=RATING_WEIGHTED).collect(),
+                 key=lambda r: r.scoreRank)
     assert [(r.tconst, r.score) for r in top] == [
         ("tt01", pytest.approx(16.0)), ("tt03", pytest.approx(6.25)), ("tt04", pytest.approx(5.0)),
         ("tt02", pytest.approx(2.0)), ("tt07", pytest.approx(0.0))]
