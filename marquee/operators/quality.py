@@ -112,7 +112,7 @@ def alias_counts_per_title(aliases: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the catalogue tables, used to test the checks.
+# Expected-result SQL (DuckDB dialect) over the catalogue tables, used to test the checks.
 ORPHAN_RATINGS_SQL = """
 SELECT r.tconst, r.averageRating, r.numVotes FROM title_ratings r
 WHERE NOT EXISTS (SELECT 1 FROM title_basics b WHERE b.tconst = r.tconst)

@@ -33,7 +33,7 @@ def save_settings(spark: SparkSession, settings: DataFrame, table: str) -> None:
     settings.select("Field", "FieldValue").write.mode("overwrite").saveAsTable(table)
 
 
-# Reference SQL (DuckDB dialect) over the settings table, used to test the cleanup.
+# Expected-result SQL (DuckDB dialect) over the settings table, used to test the cleanup.
 CLEAN_SETTINGS_SQL = r"""
 WITH t AS (
   SELECT regexp_replace(Field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS Field,

@@ -66,7 +66,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, candidate_share:
     return counted.filter(F.col("approx_credits") >= F.lit(share) * total)
 
 
-# Reference SQL (DuckDB dialect) for the exact counts behind the sketches, used to test them.
+# Expected-result SQL (DuckDB dialect) for the exact counts behind the sketches, used to test them.
 EXACT_VOTE_COUNTS_SQL = """
 SELECT b.titleType, count(*) AS rated_titles
 FROM title_ratings r JOIN title_basics b ON r.tconst = b.tconst

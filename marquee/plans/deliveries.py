@@ -355,7 +355,7 @@ def late_deliveries(lines: DataFrame, due_hours: int = 30) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the delivery lines, used to test the jobs.
+# Expected-result SQL (DuckDB dialect) over the delivery lines, used to test the jobs.
 _LINES_SQL = r"""
 WITH l AS (
   SELECT DISTINCT file_name, delivered_at, line_no, line FROM delivery_lines

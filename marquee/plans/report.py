@@ -142,7 +142,7 @@ def preview_aliases(aliases: DataFrame, rows: int = ALIASES_PREVIEW_ROWS) -> Dat
     return aliases.orderBy(RANK, "AKAordering").limit(rows)
 
 
-# Reference SQL (DuckDB dialect) over the catalogue tables, used to test the jobs.
+# Expected-result SQL (DuckDB dialect) over the catalogue tables, used to test the jobs.
 # The exact ordering key (votes x 10) / (rating x 10) is a quotient of two exact
 # integers, so equal ratios give equal doubles.
 RATED_MOVIE_SCORES_SQL = """

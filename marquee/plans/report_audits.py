@@ -87,7 +87,7 @@ def top_title_people_roles(top: DataFrame, credits: DataFrame, people: DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect) over the catalogue tables, used to test the jobs.
+# Expected-result SQL (DuckDB dialect) over the catalogue tables, used to test the jobs.
 TITLE_TYPE_MEAN_VOTES_SQL = """
 SELECT b.titleType, avg(r.numVotes) AS averageNumberOfVotes, count(*) AS rated_titles
 FROM title_ratings r JOIN title_basics b ON r.tconst = b.tconst

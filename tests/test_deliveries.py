@@ -1,4 +1,4 @@
-"""Delivery processing against reference SQL, and edge cases on made-up lines."""
+"""Delivery processing against DuckDB SQL stating the expected result, and edge cases on made-up lines."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, sql):
+def test_job_matches_expected_sql(spark, folder, name, sql):
     path = os.path.join(data_root(), folder)
     assert_same_rows(getattr(jobs, name)(spark, path), path, sql)
 

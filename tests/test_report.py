@@ -1,4 +1,4 @@
-"""The film report and its audits against reference SQL run by DuckDB."""
+"""The film report and its audits against DuckDB SQL that states the expected result."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, sql):
+def test_job_matches_expected_sql(spark, folder, name, sql):
     path = os.path.join(data_root(), folder)
     assert_same_rows(getattr(jobs, name)(spark, path), path, sql)
 

@@ -97,7 +97,7 @@ def test_folder_manifest_lists_direct_data_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_clean_settings_matches_reference_sql(spark, folder):
+def test_clean_settings_matches_expected_sql(spark, folder):
     path = os.path.join(data_root(), folder)
     assert_same_rows(clean_settings(read_table(spark, path, "job_settings")), path, CLEAN_SETTINGS_SQL)
 
