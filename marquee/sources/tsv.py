@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.functions.columns import strip_suffix
 from marquee.schemas import EXTRACTS
 
 NULL_MARKER = "\\N"
+_CORRUPT = "_malformed_line"
 
 
 def read_tsv(
@@ -44,9 +45,25 @@ def read_tsv(
         reader = reader.option("nullValue", null_value)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
+    if _CORRUPT in schema.fieldNames():
+        reader = reader.option("columnNameOfCorruptRecord", _CORRUPT)
     return reader.csv(path)
 
 
+def read_tsv_well_formed(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Read headed TSV files under ``schema``, keeping only well-formed rows.
+
+    A row is malformed when its field count differs from the schema or a value
+    does not parse as its column's type. Rows are flagged in a corrupt-record
+    column while parsing every field, written once to the checkpoint folder (so
+    the verdict cannot depend on which columns a later query reads), and only
+    unflagged rows are returned.
+    """
+    flagged_schema = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
+    flagged = read_tsv(spark, path, flagged_schema, **options).checkpoint(eager=True)
+    return flagged.filter(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
+
+
 def read_extract(spark: SparkSession, path: str, extract: str, **options) -> DataFrame:
     """Read one catalogue extract (``titles``, ``ratings``, ``credits``, ``aliases`` or ``people``)."""
     return read_tsv(spark, path, EXTRACTS[extract], **options)

@@ -115,3 +115,29 @@ def test_reader_edge_cases(spark, tmp_path):
         "k1": ("plain", 10), "k2": (None, None), "k3": ('"Open quote', 30), "k4": ('"Whole"', 40),
         "k5": ("short", None), "k6": ("long", 60), "k7": ("big", 51420), "k8": (None, 80), "k9": ("bad", None),
     }
+
+
+def test_well_formed_reader_drops_malformed_rows(spark, tmp_path):
+    # Made-up lines: a short row, a long row and a bad number are malformed.
+    from pyspark.sql import types as T
+
+    from marquee.sources.tsv import read_tsv_well_formed
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.StringType()),
+                           T.StructField("n", T.IntegerType())])
+    text = ("k\tt\tn\n"
+            "k1\tplain\t10\n"
+            "k2\t\\N\t\\N\n"
+            "k3\t\"Open quote\t30\n"
+            "k5\tshort\n"
+            "k6\tlong\t60\textra\n"
+            "k7\tbig\t51420\n"
+            "k8\t\t80\n"
+            "\n"
+            "k9\t[\"A\",\"B\"]\tabc\n")
+    path = tmp_path / "lines.tsv"
+    path.write_text(text, encoding="utf-8")
+    kept = read_tsv_well_formed(spark, str(path), schema)
+    assert sorted(r.k for r in kept.collect()) == ["k1", "k2", "k3", "k7", "k8"]
+    assert kept.count() == 5
+    assert kept.columns == ["k", "t", "n"]
