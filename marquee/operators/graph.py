@@ -24,19 +24,18 @@ def person_title_edges(credits: DataFrame) -> DataFrame:
 def connected_components(credits: DataFrame) -> DataFrame:
     """Each person with the smallest person id of their co-credit component.
 
-    Labels spread person -> title -> person by minimum, and each round also
-    jumps every label to its own label's label, which roughly halves the
-    remaining distance; rounds continue until no label changes.
+    Labels spread person -> title -> person by minimum (a person's own title
+    carries its own label, so labels only shrink), and each round also jumps
+    every label to its own label's label, which roughly halves the remaining
+    distance; rounds continue until no label changes.
     """
     edges = person_title_edges(credits)
     labels = materialize(edges.select("nconst").distinct().withColumn("component", F.col("nconst")))
     while True:
-        per_title = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("_c"))
-        per_person = edges.join(per_title, "tconst").groupBy("nconst").agg(F.min("_c").alias("_c"))
-        spread = labels.join(per_person, "nconst", "left").select(
-            "nconst",
-            F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_c", "component")).alias("component"),
+        labelled = edges.join(labels, "nconst")
+        per_title = labelled.groupBy("tconst").agg(F.min("component").alias("_c"))
+        spread = labelled.join(per_title, "tconst").groupBy("nconst").agg(
+            F.min("component").alias("_old"), F.min("_c").alias("component")
         )
         parent = spread.select(F.col("nconst").alias("_p"), F.col("component").alias("_pc"))
         jumped = materialize(spread.join(parent, spread["component"] == parent["_p"], "left").select(
