@@ -34,9 +34,12 @@ def connected_components(credits: DataFrame) -> DataFrame:
     while True:
         labelled = edges.join(labels, "nconst")
         per_title = labelled.groupBy("tconst").agg(F.min("component").alias("_c"))
-        spread = labelled.join(per_title, "tconst").groupBy("nconst").agg(
+        # Written out so that both sides of the jump below are plain scans: most
+        # people of a large component share one label, and adaptive execution
+        # can only split that hot label's partition between two shuffled scans.
+        spread = materialize(labelled.join(per_title, "tconst").groupBy("nconst").agg(
             F.min("component").alias("_old"), F.min("_c").alias("component")
-        )
+        ))
         parent = spread.select(F.col("nconst").alias("_p"), F.col("component").alias("_pc"))
         jumped = materialize(spread.join(parent, spread["component"] == parent["_p"], "left").select(
             "nconst", "_old", F.least("component", F.coalesce("_pc", "component")).alias("component")
@@ -84,14 +87,25 @@ def people_rank(credits: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     edges = person_title_edges(credits)
     person_degree = materialize(edges.groupBy("nconst").agg(F.count(F.lit(1)).alias("_pd")))
-    title_degree = materialize(edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_td")))
+    title_degree = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_td"))
+    weighted = materialize(
+        edges.join(person_degree, "nconst").join(title_degree, "tconst").select(
+            "nconst", "tconst", (1.0 / F.col("_pd")).alias("_out"), (1.0 / F.col("_td")).alias("_in")
+        )
+    )
     people = person_degree.count()
     rank = materialize(person_degree.select("nconst", F.lit(1.0 / people).alias("rank")))
     for _ in range(iterations):
-        out = rank.join(person_degree, "nconst").select("nconst", (F.col("rank") / F.col("_pd")).alias("_m"))
-        to_titles = edges.join(out, "nconst").groupBy("tconst").agg(F.sum("_m").alias("_m"))
-        spread = to_titles.join(title_degree, "tconst").select("tconst", (F.col("_m") / F.col("_td")).alias("_m"))
-        back = edges.join(spread, "tconst").groupBy("nconst").agg(F.sum("_m").alias("_m"))
+        to_titles = (
+            weighted.join(rank, "nconst")
+            .groupBy("tconst")
+            .agg(F.sum(F.col("rank") * F.col("_out")).alias("_m"))
+        )
+        back = (
+            weighted.join(to_titles, "tconst")
+            .groupBy("nconst")
+            .agg(F.sum(F.col("_m") * F.col("_in")).alias("_m"))
+        )
         rank = materialize(
             person_degree.join(back, "nconst", "left").select(
                 "nconst",

@@ -29,12 +29,23 @@ def distinct_credits(credits: DataFrame) -> DataFrame:
     return credits.distinct()
 
 
+def _unique_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
+    # Titles and people hold one row per key, so no aggregate is needed; joining
+    # the scanned keys directly lets adaptive execution split a hot key's
+    # partition on the other side.
+    return df.select(F.col(key)).withColumn(flag, F.lit(True))
+
+
 def orphan_credits(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
-    """Distinct credits whose title or person is missing, with one flag for each."""
+    """Distinct credits whose title or person is missing, with one flag for each.
+
+    Credits are joined to people on the person id, where one person may hold a
+    large share of all credits; that partition is split by adaptive execution.
+    """
     flagged = (
         distinct_credits(credits.select("tconst", "ordering", "nconst"))
-        .join(_keys(titles, "tconst", "_title"), "tconst", "left")
-        .join(_keys(people, "nconst", "_person"), "nconst", "left")
+        .join(_unique_keys(titles, "tconst", "_title"), "tconst", "left")
+        .join(_unique_keys(people, "nconst", "_person"), "nconst", "left")
         .select(
             "tconst",
             "ordering",
