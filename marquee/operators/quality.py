@@ -15,6 +15,13 @@ def _keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
 
 
+def _unique_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
+    # Titles and people hold one row per key, so no aggregate is needed; joining
+    # the scanned keys directly lets adaptive execution split a hot key's
+    # partition on the other side.
+    return df.select(F.col(key)).withColumn(flag, F.lit(True))
+
+
 def orphan_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Ratings whose ``tconst`` equals no title's ``tconst``."""
     return ratings.join(titles.select("tconst"), "tconst", "left_anti")
@@ -29,13 +36,6 @@ def distinct_credits(credits: DataFrame) -> DataFrame:
     return credits.distinct()
 
 
-def _unique_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    # Titles and people hold one row per key, so no aggregate is needed; joining
-    # the scanned keys directly lets adaptive execution split a hot key's
-    # partition on the other side.
-    return df.select(F.col(key)).withColumn(flag, F.lit(True))
-
-
 def orphan_credits(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct credits whose title or person is missing, with one flag for each.
 
@@ -80,7 +80,7 @@ def known_for_resolution(people: DataFrame, titles: DataFrame) -> DataFrame:
     entries = people.filter(F.col("knownForTitles").isNotNull()).select(
         "nconst", F.posexplode(F.split("knownForTitles", ",", -1)).alias("_pos", "tconst")
     )
-    return entries.join(_keys(titles, "tconst", "_known"), "tconst", "left").select(
+    return entries.join(_unique_keys(titles, "tconst", "_known"), "tconst", "left").select(
         "nconst",
         (F.col("_pos") + 1).cast("int").alias("position"),
         "tconst",
