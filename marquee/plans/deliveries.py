@@ -175,7 +175,9 @@ def apply_deliveries(spark: SparkSession, rows: DataFrame, table: str, fmt: str
     the same deliveries again changes nothing.
     """
     parts = [*INGEST_COLUMNS, "source_file"]
-    ordered = rows.select(*RATINGS_COLUMNS, *parts)
+    # One delivery file per task: each (day, file) part is written as one file,
+    # and no part is bigger than the delivery it came from.
+    ordered = rows.select(*RATINGS_COLUMNS, *parts).repartition(*parts)
     if not table_exists(spark, table):
         ordered.write.format(fmt).partitionBy(*parts).saveAsTable(table)
         return

@@ -47,7 +47,10 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, parts: list[str], fmt: str = "orc") -> None:
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, parts: list[str], fmt: str = "orc",
+                          cluster: bool = False) -> None:
+    if cluster:
+        df = df.repartition(*parts)
     if not table_exists(spark, table):
         df.write.format(fmt).partitionBy(*parts).saveAsTable(table)
         return
@@ -127,7 +130,7 @@ class LatestRatings:
             touched = touched.unionByName(before)
         touched = materialize(touched.filter(F.col("tconst").isNotNull()).distinct())
         _clear_files_without_rows(spark, lines, rows, self.rows_table)
-        _overwrite_partitions(spark, rows, self.rows_table, [*INGEST_COLUMNS, "source_file"])
+        _overwrite_partitions(spark, rows, self.rows_table, [*INGEST_COLUMNS, "source_file"], cluster=True)
         stored = spark.table(self.rows_table).join(touched, "tconst", "left_semi")
         order = F.struct("_day", "delivered_at", "line_no")
         winners = (
