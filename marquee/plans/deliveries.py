@@ -343,6 +343,28 @@ def top_titles_with_deliveries(lines: DataFrame, titles: DataFrame, ratings: Dat
     return top.select("tconst", "averageRating", "numVotes", MEAN, SCORE, RANK)
 
 
+# Delivery cadence of each file kind in days: ratings daily, titles weekly.
+CADENCE_DAYS = {"ratings": 1, "basics": 7}
+
+
+def missing_delivery_days(lines: DataFrame, cadence_days: dict[str, int] | None = None) -> DataFrame:
+    """Business days without any delivered file, per file kind.
+
+    Expected days run from each kind's first to its last delivered business
+    day in steps of the kind's cadence. The calendar is generated from two
+    dates per kind, so it grows with the span of days, not with the data.
+    """
+    cadence_days = cadence_days or CADENCE_DAYS
+    cadence = F.create_map(*[x for kind, days in cadence_days.items() for x in (F.lit(kind), F.lit(days))])
+    delivered = lines.select("file_name").distinct().select(
+        file_kind().alias("kind"), business_date().alias("business_date")
+    ).filter(F.col("kind").isNotNull() & F.col("business_date").isNotNull()).distinct()
+    spans = delivered.groupBy("kind").agg(F.min("business_date").alias("_first"), F.max("business_date").alias("_last"))
+    step = F.make_interval(days=F.element_at(cadence, F.col("kind")))
+    calendar = spans.select("kind", F.explode(F.sequence("_first", "_last", step)).alias("business_date"))
+    return calendar.join(delivered, ["kind", "business_date"], "left_anti")
+
+
 def late_deliveries(lines: DataFrame, due_hours: int = 30) -> DataFrame:
     """Every delivery with its lateness against business day + ``due_hours`` and its delivery number."""
     files = lines.select(*DELIVERY_KEY).distinct().withColumn("business_date", business_date())
@@ -465,3 +487,20 @@ SELECT business_date, count(*) FILTER (WHERE on_time) AS files,
        count(*) FILTER (WHERE NOT on_time) AS late_dropped
 FROM c GROUP BY business_date HAVING count(*) FILTER (WHERE on_time) > 0
 """
+
+MISSING_DELIVERY_DAYS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT CASE WHEN file_name LIKE 'title.ratings.%' THEN 'ratings'
+                       WHEN file_name LIKE 'title.basics.%' THEN 'basics' END AS kind,
+         CAST(regexp_extract(file_name, '\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.', 1) AS DATE) AS business_date
+  FROM delivery_lines
+), s AS (
+  SELECT kind, min(business_date) AS f, max(business_date) AS l,
+         CASE kind WHEN 'ratings' THEN 1 ELSE 7 END AS step
+  FROM d WHERE kind IS NOT NULL GROUP BY kind
+), c AS (
+  SELECT kind, CAST(unnest(generate_series(f, l, to_days(step))) AS DATE) AS business_date FROM s
+)
+SELECT kind, business_date FROM c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.kind = c.kind AND d.business_date = c.business_date)
+"""

@@ -319,3 +319,10 @@ def top_titles_with_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     titles, ratings = _tables(spark, folder, "title_basics", "title_ratings")
     return deliveries.top_titles_with_deliveries(_lines(spark, folder), titles, ratings)
+
+
+def missing_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Business days without a delivered file, per file kind and its cadence."""
+    from marquee.plans import deliveries
+
+    return deliveries.missing_delivery_days(_lines(spark, folder))

@@ -20,6 +20,8 @@ CASES = [
     ("upsert_current_ratings", deliveries.UPSERT_CURRENT_RATINGS_SQL),
     ("ratings_day_changes", deliveries.RATINGS_DAY_CHANGES_SQL),
     ("late_deliveries", deliveries.LATE_DELIVERIES_SQL),
+    ("missing_delivery_days", deliveries.MISSING_DELIVERY_DAYS_SQL),
+    ("daily_line_counts", deliveries.DAILY_LINE_COUNTS_SQL),
 ]
 
 
@@ -119,3 +121,14 @@ def test_landed_files_read_back_as_lines(spark, tmp_path):
     got = landed.read_landed_lines(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [(r.line_no, r.line) for r in got] == [(1, "tconst\taverageRating\tnumVotes"), (2, "tt1\t5.0\t3\r"), (3, "")]
     assert all(r.delivered_at == AT for r in got)
+
+
+def test_missing_delivery_days_follow_each_cadence(spark):
+    # Made-up deliveries: ratings on Jan 1, 2 and 4; titles on Jan 1 and 15.
+    rows = [
+        (f"title.ratings.2024-01-0{d}.s000.tsv", AT, 1, "tconst\taverageRating\tnumVotes") for d in (1, 2, 4)
+    ] + [
+        (f"title.basics.2024-01-{d}.s000.tsv", AT, 1, "tconst") for d in ("01", "15")
+    ]
+    got = sorted((r.kind, r.business_date) for r in deliveries.missing_delivery_days(_lines(spark, rows)).collect())
+    assert got == [("basics", dt.date(2024, 1, 8)), ("ratings", dt.date(2024, 1, 3))]
