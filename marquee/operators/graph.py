@@ -30,7 +30,12 @@ def connected_components(credits: DataFrame) -> DataFrame:
     distance; rounds continue until no label changes.
     """
     edges = person_title_edges(credits)
-    labels = materialize(edges.select("nconst").distinct().withColumn("component", F.col("nconst")))
+    # First round without labels: every person takes the smallest person of
+    # any of their titles (their own id included).
+    first = edges.groupBy("tconst").agg(F.min("nconst").alias("_c"))
+    labels = materialize(
+        edges.join(first, "tconst").groupBy("nconst").agg(F.min("_c").alias("component"))
+    )
     while True:
         labelled = edges.join(labels, "nconst")
         per_title = labelled.groupBy("tconst").agg(F.min("component").alias("_c"))
