@@ -104,7 +104,8 @@ class LatestRatings:
     The rows of every file's newest delivery are kept in ``rows_table``
     (partitioned by day and file); a redelivery replaces its file's rows, so
     values it withdraws stop counting. After each batch only the titles the
-    batch touched are re-decided and merged into ``latest_table``.
+    batch touched are re-decided, and only the business days of
+    ``latest_table`` those titles leave or enter are rewritten.
     """
 
     def __init__(self, rows_table: str, latest_table: str):
@@ -133,16 +134,38 @@ class LatestRatings:
         _overwrite_partitions(spark, rows, self.rows_table, [*INGEST_COLUMNS, "source_file"], cluster=True)
         stored = spark.table(self.rows_table).join(touched, "tconst", "left_semi")
         order = F.struct("_day", "delivered_at", "line_no")
-        winners = (
+        winners = materialize(
             stored.withColumn("_day", F.to_date(F.concat_ws("-", *INGEST_COLUMNS)))
             .groupBy("tconst")
             .agg(F.max_by(F.struct("averageRating", "numVotes", "_day"), order).alias("_w"))
             .select("tconst", "_w.averageRating", "_w.numVotes", F.col("_w._day").alias("business_date"))
         )
-        if table_exists(spark, self.latest_table):
-            kept = spark.table(self.latest_table).join(touched, "tconst", "left_anti")
-            winners = kept.unionByName(winners)
-        materialize(winners).write.mode("overwrite").saveAsTable(self.latest_table)
+        self._merge(spark, touched, winners)
+
+    def _merge(self, spark: SparkSession, touched: DataFrame, winners: DataFrame) -> None:
+        """Replace the touched titles' rows, rewriting only the business days they leave or enter.
+
+        The maintained table is partitioned by the winning row's business day; the
+        affected days are few (bounded by the calendar, not by the data), and
+        every other day's files are left alone.
+        """
+        if not table_exists(spark, self.latest_table):
+            winners.repartition("business_date").write.format("orc").partitionBy("business_date").saveAsTable(
+                self.latest_table)
+            return
+        current = spark.table(self.latest_table)
+        left = materialize(current.join(touched, "tconst", "left_semi").select("business_date").distinct())
+        entered = winners.select("business_date").distinct()
+        days = [r.business_date for r in left.unionByName(entered).distinct().collect()]
+        if not days:
+            return
+        kept = current.filter(F.col("business_date").isin(days)).join(touched, "tconst", "left_anti")
+        rewritten = materialize(kept.unionByName(winners.select(*current.columns)))
+        filled = {r.business_date for r in rewritten.select("business_date").distinct().collect()}
+        for day in days:
+            if day not in filled:
+                spark.sql(f"ALTER TABLE {self.latest_table} DROP IF EXISTS PARTITION (business_date = '{day}')")
+        _overwrite_partitions(spark, rewritten, self.latest_table, ["business_date"], cluster=True)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         self.apply(files.sparkSession, lines_of_files(files))
