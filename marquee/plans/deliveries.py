@@ -504,3 +504,154 @@ WITH d AS (
 SELECT kind, business_date FROM c
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.kind = c.kind AND d.business_date = c.business_date)
 """
+
+_BASICS_ROWS_SQL = _LINES_SQL + r""", b AS (
+  SELECT file_name, delivered_at, line_no, business_date,
+         CASE WHEN fields[1] IN ('\N', '') THEN NULL ELSE fields[1] END AS tconst,
+         CASE WHEN fields[2] IN ('\N', '') THEN NULL ELSE fields[2] END AS titleType,
+         CASE WHEN fields[3] IN ('\N', '') THEN NULL ELSE fields[3] END AS primaryTitle,
+         CASE WHEN fields[4] IN ('\N', '') THEN NULL ELSE fields[4] END AS originalTitle,
+         CASE WHEN fields[5] IN ('\N', '') THEN NULL
+              WHEN regexp_full_match(fields[5], '[+-]?[0-9]+') THEN TRY_CAST(fields[5] AS SMALLINT) END AS isAdult,
+         CASE WHEN fields[6] IN ('\N', '') THEN NULL ELSE fields[6] END AS startYear,
+         CASE WHEN fields[7] IN ('\N', '') THEN NULL ELSE fields[7] END AS endYear,
+         CASE WHEN fields[8] IN ('\N', '') THEN NULL
+              WHEN regexp_full_match(fields[8], '[+-]?[0-9]+') THEN TRY_CAST(fields[8] AS INTEGER) END AS runtimeMinutes,
+         CASE WHEN fields[9] IN ('\N', '') THEN NULL ELSE fields[9] END AS genres
+  FROM f WHERE file_name LIKE 'title.basics.%' AND line_no > 1 AND NOT blank
+)
+"""
+
+PARSE_BASICS_DELIVERIES_SQL = _BASICS_ROWS_SQL + """
+SELECT file_name, delivered_at, tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
+       runtimeMinutes, genres
+FROM b
+"""
+
+VALIDATE_DELIVERY_FILES_SQL = _LINES_SQL + r""", k AS (
+  SELECT *, CASE WHEN file_name LIKE 'title.ratings.%' THEN 'ratings'
+                 WHEN file_name LIKE 'title.basics.%' THEN 'basics' END AS kind
+  FROM f
+), m AS (
+  SELECT *,
+    CASE kind
+      WHEN 'ratings' THEN len(fields) <> 3
+        OR (fields[2] <> '\N' AND NOT regexp_full_match(fields[2], '[0-9]+(\.[0-9])?'))
+        OR (fields[3] <> '\N' AND NOT (regexp_full_match(fields[3], '[0-9]+')
+                                       AND TRY_CAST(fields[3] AS DOUBLE) <= 2147483647))
+      WHEN 'basics' THEN len(fields) <> 9
+        OR (fields[5] <> '\N' AND NOT (regexp_full_match(fields[5], '[+-]?[0-9]+')
+                                       AND TRY_CAST(fields[5] AS DOUBLE) BETWEEN -32768 AND 32767))
+        OR (fields[8] <> '\N' AND NOT (regexp_full_match(fields[8], '[+-]?[0-9]+')
+                                       AND TRY_CAST(fields[8] AS DOUBLE) BETWEEN -2147483648 AND 2147483647))
+    END AS bad,
+    CASE kind
+      WHEN 'ratings' THEN 'tconst' || chr(9) || 'averagerating' || chr(9) || 'numvotes'
+      WHEN 'basics' THEN 'tconst' || chr(9) || 'titletype' || chr(9) || 'primarytitle' || chr(9) || 'originaltitle'
+                         || chr(9) || 'isadult' || chr(9) || 'startyear' || chr(9) || 'endyear' || chr(9)
+                         || 'runtimeminutes' || chr(9) || 'genres'
+    END AS expected
+  FROM k
+)
+SELECT file_name, delivered_at, kind,
+       coalesce(bool_or(CASE WHEN line_no = 1 THEN lower(text) = expected END), false) AS header_ok,
+       count(*) FILTER (WHERE NOT blank) - 1 AS data_lines,
+       count(*) FILTER (WHERE line_no > 1 AND NOT blank AND bad) AS malformed_lines
+FROM m GROUP BY file_name, delivered_at, kind
+"""
+
+_LATEST_RATINGS_SQL = _RATINGS_ROWS_SQL + """, latest AS (
+  SELECT * FROM r WHERE (file_name, delivered_at) IN
+    (SELECT (file_name, max(delivered_at)) FROM delivery_lines GROUP BY file_name)
+)
+"""
+
+REPLAY_RATINGS_DELIVERIES_SQL = _LATEST_RATINGS_SQL + """
+SELECT file_name AS source_file, tconst, averageRating, numVotes,
+       strftime(business_date, '%Y') AS IngestYear, strftime(business_date, '%m') AS IngestMonth,
+       strftime(business_date, '%d') AS IngestDay
+FROM latest
+"""
+
+RECONCILE_ALL_DELIVERIES_SQL = _LATEST_RATINGS_SQL + """, stored AS (
+  SELECT file_name, business_date, count(*) AS n FROM latest GROUP BY file_name, business_date
+), d AS (
+  SELECT file_name, delivered_at, any_value(business_date) AS business_date,
+         count(*) FILTER (WHERE NOT blank) - 1 AS data_lines
+  FROM f WHERE file_name LIKE 'title.ratings.%' GROUP BY file_name, delivered_at
+)
+SELECT d.file_name, d.delivered_at,
+       d.delivered_at < max(d.delivered_at) OVER (PARTITION BY d.file_name) AS superseded,
+       d.data_lines AS file_count, coalesce(s.n, 0) AS table_count,
+       abs(d.data_lines - coalesce(s.n, 0)) <= 0 AS matches
+FROM d LEFT JOIN stored s ON s.file_name = d.file_name AND s.business_date = d.business_date
+"""
+
+TOP_TITLES_PER_LOAD_DAY_SQL = _LATEST_RATINGS_SQL + """, days AS (
+  SELECT tconst, business_date, w.r AS rating, w.v AS votes
+  FROM (SELECT tconst, business_date,
+               arg_max({'r': averageRating, 'v': numVotes}, (delivered_at, line_no, file_name)) AS w
+        FROM latest WHERE tconst IS NOT NULL GROUP BY tconst, business_date)
+), rated AS (
+  SELECT d.* FROM days d JOIN title_basics t ON d.tconst = t.tconst WHERE t.titleType = 'movie'
+), scored AS (
+  SELECT *, avg(votes) OVER (PARTITION BY business_date) AS averageNumberOfVotes,
+         CASE WHEN rating <> 0 THEN CAST(votes AS DOUBLE) / CAST(rating AS DOUBLE) END
+           * avg(votes) OVER (PARTITION BY business_date) AS score,
+         CASE WHEN rating <> 0 THEN CAST(votes AS DOUBLE) * 10 / round(rating * 10) END AS rank_key
+  FROM rated
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY business_date
+             ORDER BY CASE WHEN score IS NULL THEN NULL ELSE rank_key END DESC NULLS LAST, tconst)
+             AS INTEGER) AS scoreRank
+  FROM scored
+)
+SELECT business_date, tconst, averageNumberOfVotes, score, scoreRank FROM ranked WHERE scoreRank <= 20
+"""
+
+TITLE_CHANGES_FROM_DELIVERIES_SQL = _BASICS_ROWS_SQL + """, latest AS (
+  SELECT * FROM b WHERE (file_name, delivered_at) IN
+    (SELECT (file_name, max(delivered_at)) FROM delivery_lines GROUP BY file_name)
+), best AS (
+  SELECT tconst, arg_max({'d': business_date, 'titleType': titleType, 'primaryTitle': primaryTitle,
+                          'originalTitle': originalTitle, 'isAdult': isAdult, 'startYear': startYear,
+                          'endYear': endYear, 'runtimeMinutes': runtimeMinutes, 'genres': genres},
+                         (business_date, line_no, delivered_at, file_name)) AS w
+  FROM latest WHERE tconst IS NOT NULL GROUP BY tconst
+), cmp AS (
+  SELECT b.tconst, b.w.d AS business_date, t.tconst IS NULL AS is_new,
+         list_filter([
+           CASE WHEN b.w.titleType IS DISTINCT FROM t.titleType THEN 'titleType' END,
+           CASE WHEN b.w.primaryTitle IS DISTINCT FROM t.primaryTitle THEN 'primaryTitle' END,
+           CASE WHEN b.w.originalTitle IS DISTINCT FROM t.originalTitle THEN 'originalTitle' END,
+           CASE WHEN b.w.isAdult IS DISTINCT FROM t.isAdult THEN 'isAdult' END,
+           CASE WHEN b.w.startYear IS DISTINCT FROM t.startYear THEN 'startYear' END,
+           CASE WHEN b.w.endYear IS DISTINCT FROM t.endYear THEN 'endYear' END,
+           CASE WHEN b.w.runtimeMinutes IS DISTINCT FROM t.runtimeMinutes THEN 'runtimeMinutes' END,
+           CASE WHEN b.w.genres IS DISTINCT FROM t.genres THEN 'genres' END], lambda x: x IS NOT NULL) AS changed
+  FROM best b LEFT JOIN title_basics t ON b.tconst = t.tconst
+)
+SELECT tconst, business_date,
+       CASE WHEN is_new THEN 'new' WHEN len(changed) > 0 THEN 'changed' ELSE 'same' END AS change_kind,
+       CASE WHEN is_new THEN []::VARCHAR[] ELSE changed END AS changed_columns
+FROM cmp
+"""
+
+TOP_TITLES_WITH_DELIVERIES_SQL = f"""
+WITH m AS ({UPSERT_CURRENT_RATINGS_SQL}),
+rated AS (
+  SELECT m.tconst, m.averageRating, m.numVotes FROM m JOIN title_basics b ON m.tconst = b.tconst
+  WHERE b.titleType = 'movie'
+), scored AS (
+  SELECT *, avg(numVotes) OVER () AS averageNumberOfVotes,
+         CASE WHEN averageRating <> 0 THEN CAST(numVotes AS DOUBLE) / CAST(averageRating AS DOUBLE) END
+           * avg(numVotes) OVER () AS score,
+         CASE WHEN averageRating <> 0 THEN CAST(numVotes AS DOUBLE) * 10 / round(averageRating * 10) END AS rank_key
+  FROM rated
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY CASE WHEN score IS NULL THEN NULL ELSE rank_key END
+                                    DESC NULLS LAST, tconst) AS INTEGER) AS scoreRank
+  FROM scored
+)
+SELECT tconst, averageRating, numVotes, averageNumberOfVotes, score, scoreRank FROM ranked WHERE scoreRank <= 20
+"""

@@ -22,6 +22,11 @@ CASES = [
     ("late_deliveries", deliveries.LATE_DELIVERIES_SQL),
     ("missing_delivery_days", deliveries.MISSING_DELIVERY_DAYS_SQL),
     ("daily_line_counts", deliveries.DAILY_LINE_COUNTS_SQL),
+    ("parse_basics_deliveries", deliveries.PARSE_BASICS_DELIVERIES_SQL),
+    ("validate_delivery_files", deliveries.VALIDATE_DELIVERY_FILES_SQL),
+    ("top_titles_per_load_day", deliveries.TOP_TITLES_PER_LOAD_DAY_SQL),
+    ("title_changes_from_deliveries", deliveries.TITLE_CHANGES_FROM_DELIVERIES_SQL),
+    ("top_titles_with_deliveries", deliveries.TOP_TITLES_WITH_DELIVERIES_SQL),
 ]
 
 
@@ -88,6 +93,18 @@ def test_redelivery_replaces_only_its_file(spark):
     assert latest == {"tt1": 11, "tt3": 12}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_and_reconcile_match_expected_sql(spark, folder):
+    from marquee.catalog import fresh_database, read_table
+
+    path = os.path.join(data_root(), folder)
+    lines = read_table(spark, path, "delivery_lines")
+    table = f"{fresh_database(spark, 'replay_sql')}.ratings"
+    replayed = deliveries.replay_ratings_deliveries(spark, lines, table)
+    assert_same_rows(replayed, path, deliveries.REPLAY_RATINGS_DELIVERIES_SQL)
+    assert_same_rows(deliveries.reconcile_replay(lines, replayed), path, deliveries.RECONCILE_ALL_DELIVERIES_SQL)
+
+
 def test_replay_table_is_repeatable(spark, data_dir):
     from marquee.catalog import fresh_database, read_table
 
