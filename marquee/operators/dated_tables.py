@@ -144,3 +144,10 @@ def count_days(spark: SparkSession, table: str, days: Iterable) -> DataFrame:
 def day_counts(spark: SparkSession, table: str) -> DataFrame:
     """Rows per stored load day."""
     return spark.table(table).groupBy(*INGEST_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Expected-result SQL (DuckDB dialect) for stamping the ratings with 2024-03-05.
+STAMP_LOAD_DATE_SQL = """
+SELECT tconst, averageRating, numVotes, '2024' AS IngestYear, '03' AS IngestMonth, '05' AS IngestDay
+FROM title_ratings
+"""

@@ -560,20 +560,20 @@ SELECT file_name, delivered_at, kind,
 FROM m GROUP BY file_name, delivered_at, kind
 """
 
-_LATEST_RATINGS_SQL = _RATINGS_ROWS_SQL + """, latest AS (
+LATEST_RATINGS_ROWS_SQL = _RATINGS_ROWS_SQL + """, latest AS (
   SELECT * FROM r WHERE (file_name, delivered_at) IN
     (SELECT (file_name, max(delivered_at)) FROM delivery_lines GROUP BY file_name)
 )
 """
 
-REPLAY_RATINGS_DELIVERIES_SQL = _LATEST_RATINGS_SQL + """
+REPLAY_RATINGS_DELIVERIES_SQL = LATEST_RATINGS_ROWS_SQL + """
 SELECT file_name AS source_file, tconst, averageRating, numVotes,
        strftime(business_date, '%Y') AS IngestYear, strftime(business_date, '%m') AS IngestMonth,
        strftime(business_date, '%d') AS IngestDay
 FROM latest
 """
 
-RECONCILE_ALL_DELIVERIES_SQL = _LATEST_RATINGS_SQL + """, stored AS (
+RECONCILE_ALL_DELIVERIES_SQL = LATEST_RATINGS_ROWS_SQL + """, stored AS (
   SELECT file_name, business_date, count(*) AS n FROM latest GROUP BY file_name, business_date
 ), d AS (
   SELECT file_name, delivered_at, any_value(business_date) AS business_date,
@@ -587,7 +587,7 @@ SELECT d.file_name, d.delivered_at,
 FROM d LEFT JOIN stored s ON s.file_name = d.file_name AND s.business_date = d.business_date
 """
 
-TOP_TITLES_PER_LOAD_DAY_SQL = _LATEST_RATINGS_SQL + """, days AS (
+TOP_TITLES_PER_LOAD_DAY_SQL = LATEST_RATINGS_ROWS_SQL + """, days AS (
   SELECT tconst, business_date, w.r AS rating, w.v AS votes
   FROM (SELECT tconst, business_date,
                arg_max({'r': averageRating, 'v': numVotes}, (delivered_at, line_no, file_name)) AS w
