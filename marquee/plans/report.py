@@ -224,3 +224,7 @@ SELECT t.scoreRank, t.score, t.tconst, t.originalTitle, a.ordering AS AKAorderin
        a.title AS AKATitle, a.region AS AKAregion, a.attributes AS AKAattributes
 FROM title_akas a JOIN top t ON a.titleId = t.tconst
 """
+
+TOP_TITLES_PREVIEW_SQL = f"SELECT * FROM ({TOP_TITLES_SQL}) ORDER BY scoreRank LIMIT 20"
+TOP_TITLE_CREDITS_PREVIEW_SQL = f"SELECT * FROM ({TOP_TITLE_CREDITS_SQL}) ORDER BY scoreRank, ordering LIMIT 200"
+TOP_TITLE_ALIASES_PREVIEW_SQL = f"SELECT * FROM ({TOP_TITLE_ALIASES_SQL}) ORDER BY scoreRank, AKAordering LIMIT 1000"

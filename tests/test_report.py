@@ -17,6 +17,9 @@ CASES = [
     ("top_titles_by_rating_variant", report.TOP_TITLES_BY_RATING_VARIANT_SQL),
     ("top_title_credits", report.TOP_TITLE_CREDITS_SQL),
     ("top_title_aliases", report.TOP_TITLE_ALIASES_SQL),
+    ("top_titles_preview", report.TOP_TITLES_PREVIEW_SQL),
+    ("top_title_credits_preview", report.TOP_TITLE_CREDITS_PREVIEW_SQL),
+    ("top_title_aliases_preview", report.TOP_TITLE_ALIASES_PREVIEW_SQL),
     ("title_type_mean_votes", report_audits.TITLE_TYPE_MEAN_VOTES_SQL),
     ("top_titles_per_type", report_audits.TOP_TITLES_PER_TYPE_SQL),
     ("top_titles_per_genre", report_audits.TOP_TITLES_PER_GENRE_SQL),
