@@ -45,7 +45,8 @@ def count_file_lines(lines: DataFrame) -> DataFrame:
     return counted.select("file_name", "delivered_at", "lines", F.col("data_lines").cast("bigint"))
 
 
-def _unsigned_int(field: Column, low: int, high: int, signed: bool) -> Column:
+def _integer_within(field: Column, low: int, high: int, signed: bool) -> Column:
+    """The text is an integer (with an optional sign when ``signed``) between ``low`` and ``high``."""
     pattern = r"^[+-]?[0-9]+$" if signed else r"^[0-9]+$"
     number = field.try_cast("double")
     return field.rlike(pattern) & (number >= low) & (number <= high)
@@ -61,7 +62,7 @@ def ratings_problem() -> Column:
     return (
         F.when(F.size("_fields") != 3, "field_count")
         .when((rating != "\\N") & ~rating.rlike(r"^[0-9]+(\.[0-9])?$"), "bad_rating")
-        .when((votes != "\\N") & ~_unsigned_int(votes, 0, INT_MAX, signed=False), "bad_votes")
+        .when((votes != "\\N") & ~_integer_within(votes, 0, INT_MAX, signed=False), "bad_votes")
     )
 
 
@@ -70,8 +71,8 @@ def basics_problem() -> Column:
     adult, runtime = _raw(4), _raw(7)
     return (
         F.when(F.size("_fields") != 9, "field_count")
-        .when((adult != "\\N") & ~_unsigned_int(adult, -32768, 32767, signed=True), "bad_is_adult")
-        .when((runtime != "\\N") & ~_unsigned_int(runtime, -INT_MAX - 1, INT_MAX, signed=True), "bad_runtime")
+        .when((adult != "\\N") & ~_integer_within(adult, -32768, 32767, signed=True), "bad_is_adult")
+        .when((runtime != "\\N") & ~_integer_within(runtime, -INT_MAX - 1, INT_MAX, signed=True), "bad_runtime")
     )
 
 
