@@ -141,3 +141,9 @@ def test_well_formed_reader_drops_malformed_rows(spark, tmp_path):
     assert sorted(r.k for r in kept.collect()) == ["k1", "k2", "k3", "k7", "k8"]
     assert kept.count() == 5
     assert kept.columns == ["k", "t", "n"]
+
+
+def test_pre_partitioned_join_gives_the_same_top_titles(frames):
+    plain = report.top_titles(frames["titles"], frames["ratings"], k=5)
+    partitioned = report.top_titles(frames["titles"], frames["ratings"], k=5, join_partitions=4)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, partitioned.collect()), key=repr)
