@@ -7,6 +7,8 @@ key merge or change detection between days.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,8 @@ def publish_report(
     tables: dict[str, str],
     run_instant,
     k: int = report.TOP_K,
+    title_type: str = report.MOVIE,
+    join_partitions: int | None = None,
 ) -> DataFrame:
     """Store the top titles, their credits and their aliases under one run date.
 
@@ -114,7 +118,7 @@ def publish_report(
     ``tables`` maps each report name (``top_titles``, ``top_title_credits``,
     ``top_title_aliases``) to a table name. Returns the rows read back per table.
     """
-    top = materialize(report.top_titles(titles, ratings, k=k))
+    top = materialize(report.top_titles(titles, ratings, k=k, title_type=title_type, join_partitions=join_partitions))
     outputs = {
         "top_titles": top,
         "top_title_credits": report.top_title_credits(top, credits, people),
@@ -125,6 +129,66 @@ def publish_report(
     return stored_counts(spark, {name: tables[name] for name in REPORTS}, "report")
 
 
+@dataclass(frozen=True)
+class ReportParameters:
+    """Parameters of a report run, as read from the job settings."""
+
+    top_k: int = report.TOP_K
+    title_type: str = report.MOVIE
+    run_instant: str | None = None
+    join_partitions: int | None = None
+    reconcile_tolerance: int = 0
+
+
+def _whole_number(text: str | None) -> int | None:
+    text = (text or "").strip()
+    return int(text) if text.isdigit() else None
+
+
+def report_parameters(settings: DataFrame) -> ReportParameters:
+    """Typed report parameters from a key/value settings table.
+
+    The settings are cleaned first (trimmed keys and values, latest setting
+    wins); keys are ``top_k``, ``title_type``, ``run_instance_time``,
+    ``join_partitions`` and ``reconcile_tolerance``. A missing, empty or
+    unusable value falls back to the default. Only the wanted keys reach the
+    driver: a handful of rows.
+    """
+    from marquee.operators.settings import clean_settings
+
+    wanted = ["top_k", "title_type", "run_instance_time", "join_partitions", "reconcile_tolerance"]
+    values = {r.Field: r.FieldValue for r in clean_settings(settings).filter(F.col("Field").isin(wanted)).collect()}
+    defaults = ReportParameters()
+    top_k = _whole_number(values.get("top_k"))
+    tolerance = _whole_number(values.get("reconcile_tolerance"))
+    partitions = _whole_number(values.get("join_partitions"))
+    return ReportParameters(
+        top_k=top_k if top_k else defaults.top_k,
+        title_type=values.get("title_type") or defaults.title_type,
+        run_instant=values.get("run_instance_time") or None,
+        join_partitions=partitions if partitions else None,
+        reconcile_tolerance=tolerance if tolerance is not None else defaults.reconcile_tolerance,
+    )
+
+
+def publish_report_from_settings(
+    spark: SparkSession,
+    settings: DataFrame,
+    titles: DataFrame,
+    ratings: DataFrame,
+    credits: DataFrame,
+    people: DataFrame,
+    aliases: DataFrame,
+    tables: dict[str, str],
+) -> DataFrame:
+    """Publish the report with top-k, title type, run instant and join partitions from the settings."""
+    params = report_parameters(settings)
+    if params.run_instant is None:
+        raise ValueError("the settings name no run_instance_time")
+    return publish_report(spark, titles, ratings, credits, people, aliases, tables, params.run_instant,
+                          k=params.top_k, title_type=params.title_type, join_partitions=params.join_partitions)
+
+
 def nightly_catalog_run(
     spark: SparkSession,
     extract_paths: dict[str, str],

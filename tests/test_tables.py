@@ -110,3 +110,16 @@ def test_save_settings_replaces_content(spark, data_dir):
     assert sorted(map(tuple, spark.table(table).collect())) == sorted(map(tuple, cleaned.collect()))
     assert spark.table(table).columns == ["Field", "FieldValue"]
     assert spark.table(table).filter(F.col("Field") == "old").count() == 0
+
+
+def test_report_parameters_from_dirty_settings(spark, data_dir):
+    from marquee.plans.loads import ReportParameters, report_parameters
+
+    params = report_parameters(read_table(spark, data_dir, "job_settings"))
+    # The latest top_k is empty (a NULL value), so the default applies; Top_K is another key.
+    assert params == ReportParameters(top_k=20, title_type="movie", run_instant="2024-02-01 06:00:00.000",
+                                      join_partitions=400, reconcile_tolerance=0)
+    # Made-up settings rows.
+    made_up = spark.createDataFrame(
+        [("top_k", " 5 ", None), ("title_type", "tvMovie", None)], "Field STRING, FieldValue STRING, set_at TIMESTAMP")
+    assert report_parameters(made_up).top_k == 5 and report_parameters(made_up).title_type == "tvMovie"
