@@ -56,7 +56,7 @@ def read_tsv_well_formed(spark: SparkSession, path: str, schema: StructType, **o
     A row is malformed when its field count differs from the schema or a value
     does not parse as its column's type. Rows are flagged in a corrupt-record
     column while parsing every field, written once to the checkpoint folder (so
-    the verdict cannot depend on which columns a later query reads), and only
+    the outcome cannot depend on which columns a later query reads), and only
     unflagged rows are returned.
     """
     flagged_schema = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
