@@ -30,6 +30,16 @@ def _quoted(table: str) -> str:
     return ".".join(f"`{part.strip('`')}`" for part in table.split("."))
 
 
+def quoted_table(table: str) -> str:
+    """A table name with each part quoted as an identifier."""
+    return _quoted(table)
+
+
+def sql_text(value: str) -> str:
+    """A SQL string literal of ``value`` (backslashes and quotes escaped)."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _partition_spec(run_instant) -> str:
     values = ingest_parts(run_instant)
     return ", ".join(f"{name} = '{value}'" for name, value in zip(INGEST_COLUMNS, values))

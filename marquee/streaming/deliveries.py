@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.dated_tables import session_setting, table_exists
+from marquee.operators.dated_tables import quoted_table, session_setting, sql_text, table_exists
 from marquee.operators.distribution import materialize
 from marquee.plans import deliveries as batch
 from marquee.plans import report
@@ -72,8 +72,8 @@ def _clear_files_without_rows(spark: SparkSession, lines: DataFrame, rows: DataF
         if row._d is None:
             continue
         spec = (f"IngestYear = '{row._d:%Y}', IngestMonth = '{row._d:%m}', IngestDay = '{row._d:%d}', "
-                f"source_file = '{row.file_name}'")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+                f"source_file = {sql_text(row.file_name)}")
+        spark.sql(f"ALTER TABLE {quoted_table(table)} DROP IF EXISTS PARTITION ({spec})")
 
 
 class RatingsIngest:
@@ -164,7 +164,8 @@ class LatestRatings:
         filled = {r.business_date for r in rewritten.select("business_date").distinct().collect()}
         for day in days:
             if day not in filled:
-                spark.sql(f"ALTER TABLE {self.latest_table} DROP IF EXISTS PARTITION (business_date = '{day}')")
+                spark.sql(f"ALTER TABLE {quoted_table(self.latest_table)} "
+                          f"DROP IF EXISTS PARTITION (business_date = '{day}')")
         _overwrite_partitions(spark, rewritten, self.latest_table, ["business_date"], cluster=True)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
