@@ -77,3 +77,19 @@ def test_top_titles_match_exact_fractions(spark, rows, k, parts):
     assert [r.scoreRank for r in top] == list(range(1, len(top) + 1))
     ranked = report.rated_movie_scores(titles, ratings).filter(F.col("scoreRank") <= k).orderBy("scoreRank")
     assert [r.tconst for r in ranked.collect()] == [r.tconst for r in top]
+
+
+def test_group_mean_agrees_with_window_mean(spark, data_dir):
+    from pyspark.sql import Window
+
+    from marquee.catalog import read_table
+    from marquee.operators.ranking import rated_titles, with_group_mean
+
+    rated = rated_titles(read_table(spark, data_dir, "title_basics"), read_table(spark, data_dir, "title_ratings"),
+                         title_columns=("titleType",))
+    joined = with_group_mean(rated, "titleType").select("tconst", "averageNumberOfVotes")
+    windowed = rated.select("tconst", F.avg("numVotes").over(Window.partitionBy("titleType")).alias("w"))
+    got = {r.tconst: r.averageNumberOfVotes for r in joined.collect()}
+    want = {r.tconst: r.w for r in windowed.collect()}
+    assert got.keys() == want.keys()
+    assert all((got[t] is None and want[t] is None) or abs(got[t] - want[t]) < 1e-9 for t in got)
