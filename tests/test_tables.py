@@ -123,3 +123,14 @@ def test_report_parameters_from_dirty_settings(spark, data_dir):
     made_up = spark.createDataFrame(
         [("top_k", " 5 ", None), ("title_type", "tvMovie", None)], "Field STRING, FieldValue STRING, set_at TIMESTAMP")
     assert report_parameters(made_up).top_k == 5 and report_parameters(made_up).title_type == "tvMovie"
+
+
+def test_reconcile_counts_one_header_per_file(spark, tmp_path, table):
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    _ratings_file(folder, "a.tsv", 3)
+    _ratings_file(folder, "b.tsv", 4)
+    (folder / "c.tsv").write_text(HEADER + "tt9\t5.0\t1\n\n\n", encoding="utf-8")
+    loads.daily_refresh(spark, str(folder), "ratings", table, "2024-01-05")
+    result = reconcile.validate_load_counts(spark, str(folder), table, "2024-01-05", 0).collect()[0]
+    assert (result.file_count, result.table_count, result.matches) == (8, 8, True)
