@@ -147,3 +147,15 @@ def test_pre_partitioned_join_gives_the_same_top_titles(frames):
     plain = report.top_titles(frames["titles"], frames["ratings"], k=5)
     partitioned = report.top_titles(frames["titles"], frames["ratings"], k=5, join_partitions=4)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, partitioned.collect()), key=repr)
+
+
+def test_nested_folders_are_read_at_every_level(spark, tmp_path):
+    from marquee.sources.tsv import read_nested
+
+    # Made-up ratings files in a dated landing tree.
+    for day, rows in (("2024/01/01", "tt1\t5.0\t1\n"), ("2024/01/02", "tt2\t6.0\t2\ntt3\t7.0\t3\n")):
+        folder = tmp_path / day
+        folder.mkdir(parents=True)
+        (folder / "title.ratings.tsv").write_text("tconst\taverageRating\tnumVotes\n" + rows, encoding="utf-8")
+    got = sorted((r.tconst, r.numVotes) for r in read_nested(spark, str(tmp_path), "ratings").collect())
+    assert got == [("tt1", 1), ("tt2", 2), ("tt3", 3)]
