@@ -34,52 +34,52 @@ def daily_refresh(spark: SparkSession, path: str, extract: str, table: str, run_
     return spark.table(table)
 
 
-def full_refresh_titles(spark, path, table, run_instant):
+def full_refresh_titles(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Full refresh of the titles extract."""
     return full_refresh(spark, path, "titles", table, run_instant)
 
 
-def full_refresh_ratings(spark, path, table, run_instant):
+def full_refresh_ratings(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Full refresh of the ratings extract."""
     return full_refresh(spark, path, "ratings", table, run_instant)
 
 
-def full_refresh_credits(spark, path, table, run_instant):
+def full_refresh_credits(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Full refresh of the credits extract."""
     return full_refresh(spark, path, "credits", table, run_instant)
 
 
-def full_refresh_aliases(spark, path, table, run_instant):
+def full_refresh_aliases(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Full refresh of the alternate-titles extract."""
     return full_refresh(spark, path, "aliases", table, run_instant)
 
 
-def full_refresh_people(spark, path, table, run_instant):
+def full_refresh_people(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Full refresh of the people extract."""
     return full_refresh(spark, path, "people", table, run_instant)
 
 
-def daily_refresh_titles(spark, path, table, run_instant):
+def daily_refresh_titles(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Daily refresh of the titles extract."""
     return daily_refresh(spark, path, "titles", table, run_instant)
 
 
-def daily_refresh_ratings(spark, path, table, run_instant):
+def daily_refresh_ratings(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Daily refresh of the ratings extract."""
     return daily_refresh(spark, path, "ratings", table, run_instant)
 
 
-def daily_refresh_credits(spark, path, table, run_instant):
+def daily_refresh_credits(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Daily refresh of the credits extract."""
     return daily_refresh(spark, path, "credits", table, run_instant)
 
 
-def daily_refresh_aliases(spark, path, table, run_instant):
+def daily_refresh_aliases(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Daily refresh of the alternate-titles extract."""
     return daily_refresh(spark, path, "aliases", table, run_instant)
 
 
-def daily_refresh_people(spark, path, table, run_instant):
+def daily_refresh_people(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
     """Daily refresh of the people extract."""
     return daily_refresh(spark, path, "people", table, run_instant)
 
