@@ -134,3 +134,12 @@ def test_reconcile_counts_one_header_per_file(spark, tmp_path, table):
     loads.daily_refresh(spark, str(folder), "ratings", table, "2024-01-05")
     result = reconcile.validate_load_counts(spark, str(folder), table, "2024-01-05", 0).collect()[0]
     assert (result.file_count, result.table_count, result.matches) == (8, 8, True)
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from marquee.__main__ import job_names, main
+
+    assert "top_titles" in job_names() and "read_table" not in job_names()
+    out = tmp_path / "top"
+    assert main(["top_titles", data_dir, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == 20
