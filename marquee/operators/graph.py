@@ -118,3 +118,33 @@ def people_rank(credits: DataFrame, iterations: int = 20, damping: float = 0.85)
             )
         )
     return rank
+
+
+# Expected-result SQL (DuckDB dialect, recursive CTEs keyed by person) used to test the walks.
+CO_CREDIT_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT nconst, tconst FROM title_principals),
+lab(nconst, component) USING KEY (nconst) AS (
+  SELECT DISTINCT nconst, nconst AS component FROM e
+  UNION
+  SELECT e2.nconst, min(l.component) AS component
+  FROM lab l JOIN e e1 ON e1.nconst = l.nconst JOIN e e2 ON e2.tconst = e1.tconst
+  JOIN recurring.lab cur ON cur.nconst = e2.nconst
+  GROUP BY e2.nconst, cur.component
+  HAVING min(l.component) < cur.component
+)
+SELECT nconst, component FROM lab
+"""
+
+COLLABORATION_DISTANCE_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT nconst, tconst FROM title_principals),
+dist(nconst, distance) USING KEY (nconst) AS (
+  SELECT DISTINCT nconst, 0 AS distance FROM e WHERE nconst = 'nm0000001'
+  UNION
+  SELECT e2.nconst, min(d.distance) + 1 AS distance
+  FROM dist d JOIN e e1 ON e1.nconst = d.nconst JOIN e e2 ON e2.tconst = e1.tconst
+  LEFT JOIN recurring.dist cur ON cur.nconst = e2.nconst
+  GROUP BY e2.nconst, cur.distance
+  HAVING cur.distance IS NULL OR min(d.distance) + 1 < cur.distance
+)
+SELECT nconst, CAST(distance AS INTEGER) AS distance FROM dist
+"""
