@@ -148,3 +148,22 @@ dist(nconst, distance) USING KEY (nconst) AS (
 )
 SELECT nconst, CAST(distance AS INTEGER) AS distance FROM dist
 """
+
+# Twenty rounds of the person -> title -> person walk with damping 0.85, from equal ranks.
+PEOPLE_RANK_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT nconst, tconst FROM title_principals),
+pd AS (SELECT nconst, count(*) AS c FROM e GROUP BY nconst),
+td AS (SELECT tconst, count(*) AS c FROM e GROUP BY tconst),
+people AS (SELECT count(*) AS n FROM pd),
+r(it, nconst, rank) AS (
+  SELECT 0, nconst, 1.0 / (SELECT n FROM people) FROM pd
+  UNION ALL
+  SELECT it + 1, nconst, (1 - 0.85) / (SELECT n FROM people) + 0.85 * m FROM (
+    SELECT r.it, e2.nconst, sum(r.rank / pd.c / td.c) AS m
+    FROM r JOIN pd ON pd.nconst = r.nconst JOIN e e1 ON e1.nconst = r.nconst
+         JOIN td ON td.tconst = e1.tconst JOIN e e2 ON e2.tconst = e1.tconst
+    WHERE r.it < 20 GROUP BY r.it, e2.nconst)
+)
+SELECT r.nconst, n.primaryName, r.rank AS people_rank
+FROM r LEFT JOIN name_basics n ON n.nconst = r.nconst WHERE r.it = 20
+"""

@@ -141,10 +141,11 @@ def test_distinct_people_within_error(spark, data_dir):
 def test_walks_match_recursive_sql(spark, folder):
     import os
 
-    from marquee.operators.graph import COLLABORATION_DISTANCE_SQL, CO_CREDIT_COMPONENTS_SQL
+    from marquee.operators.graph import COLLABORATION_DISTANCE_SQL, CO_CREDIT_COMPONENTS_SQL, PEOPLE_RANK_SQL
     from tests.compare import assert_same_rows
     from tests.conftest import data_root
 
     path = os.path.join(data_root(), folder)
     assert_same_rows(jobs.co_credit_components(spark, path), path, CO_CREDIT_COMPONENTS_SQL)
     assert_same_rows(jobs.collaboration_distance(spark, path), path, COLLABORATION_DISTANCE_SQL)
+    assert_same_rows(jobs.people_rank(spark, path), path, PEOPLE_RANK_SQL)
