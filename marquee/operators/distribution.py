@@ -1,21 +1,27 @@
-"""Distribution helpers: checked broadcasts and lineage cuts."""
+"""Distribution helpers: intermediate tables on shared storage, partitioning, checked broadcasts."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.catalog import checkpoint_root
+
 # Largest row count a join side may have to be broadcast after a runtime check.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
 
-    Later uses read the written rows instead of recomputing them, and a lost
-    executor cannot take them away.
+    Later uses read the written rows instead of recomputing them, a lost executor
+    cannot take them away, and Spark knows their size in bytes when it picks a join.
     """
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
