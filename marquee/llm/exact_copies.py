@@ -77,7 +77,7 @@ def mark_copies(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
         entries.join(repeated, "key").select(ROW, "bucket", "key", F.struct("doc_id", ROW).alias("row"))
     )
     chains = materialize(
-        numbered(docs.select("text")).join(owned, ROW)
+        numbered(docs.select("text")).join(owned.hint("merge"), ROW)
         .groupBy("bucket", "key", text.alias("text"))
         .agg(F.max("row").alias("keep"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.unhex(F.sha2("text", 256)).alias("sha"), "keep", "group_size")

@@ -148,4 +148,4 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     """The documents that the mix takes, with ``copies`` (1 or more): how often each is to be read."""
     copies = mix(docs, weights, share).filter("copies > 0").select(ROW, F.col("copies").alias("_copies"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
-    return numbered(docs).join(copies, ROW).select(*kept, F.col("_copies").alias("copies"))
+    return numbered(docs).join(copies.hint("merge"), ROW).select(*kept, F.col("_copies").alias("copies"))

@@ -19,5 +19,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose numbers are in ``dropped``, with the columns of ``docs``."""
-    return numbered(docs).join(dropped.select(ROW), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` less the rows whose numbers are in ``dropped``, with the columns of ``docs``.
+
+    The numbers grow with the documents, so they are merged with them, never broadcast.
+    """
+    return numbered(docs).join(dropped.select(ROW).hint("merge"), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
