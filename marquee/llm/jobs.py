@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_copies, mixing, near_copies, quality
+from marquee.llm import decontamination, exact_copies, mixing, near_copies, quality, toxicity
 from marquee.llm.labelled import fold
 
 
@@ -16,6 +16,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out from fitting."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), fold("doc_id", 5) == 0
+    models = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score(docs, models).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies (five-word shingles, Jaccard 0.8) of every document."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
