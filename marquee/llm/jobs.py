@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_copies, mixing, near_copies, quality, toxicity
+from marquee.llm import decontamination, exact_copies, mixing, near_copies, page_text, quality, repeated_lines, repeated_passages, toxicity
 from marquee.llm.labelled import fold
 
 
@@ -35,6 +35,21 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds, small edits included."""
+    return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return repeated_passages.drop_repeated_passages(_table(spark, folder, "documents"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mixing.mix(_table(spark, folder, "documents")).drop(mixing.ROW)
