@@ -41,7 +41,7 @@ def build_index(keys: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     until none holds more than ``capacity`` keys.
     """
     depth = max(0, math.floor(math.log2(max(1, keys.count()) / capacity))) if capacity else 0
-    prefix = lambda bits: F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
+    prefix = lambda bits: F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
     index = keys.withColumn("bucket", prefix(depth) + F.lit(1 << depth))
     while True:
         full = index.groupBy("bucket").count().filter(F.col("count") > capacity).select("bucket")

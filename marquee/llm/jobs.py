@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_copies, mixing, near_copies, page_text, quality, repeated_lines, repeated_passages, toxicity
+from marquee.llm import (
+    decontamination,
+    exact_copies,
+    mixing,
+    near_copies,
+    page_text,
+    quality,
+    repeated_bytes,
+    repeated_lines,
+    repeated_passages,
+    toxicity,
+)
 from marquee.llm.labelled import fold
 
 
@@ -40,6 +51,11 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_text.page_texts(_table(spark, folder, "pages"))
 
 
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of length 200 that occur twice in the corpus."""
+    return repeated_bytes.drop_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document holds, small edits included."""
     return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))

@@ -41,7 +41,7 @@ def indicators(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     owner = np.searchsorted(offsets, starts, "right") - 1
     word = RangeHasher(data)(starts, stops)
-    count = lambda of: (lambda sums: sums[stops] - sums[starts])(np.concatenate([[0], np.cumsum(of[data])]))
+    count = lambda of: (lambda sums: sums[stops] - sums[starts])(np.concatenate([[0], np.cumsum(of[data])]))
     upper, letters, digits, size = count(_UPPER), count(_LETTER), count(_DIGIT), stops - starts
     last = data[stops - 1]
     close = np.where(_LETTER[last] | _DIGIT[last], 0, last)

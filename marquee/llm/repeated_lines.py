@@ -27,17 +27,16 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _halves(words: Column) -> Column:
+def _halves(line: Column, size: Column) -> Column:
     """Hashes of the first and last halves of a line, for its own length and for one word less."""
-    size = F.size(words)
-    half = lambda h: [F.xxhash64(F.lit(1), h, F.slice(words, 1, h)), F.xxhash64(F.lit(2), h, F.slice(words, size - h + 1, h))]
+    part = lambda side, h: F.xxhash64(F.lit(side), h, F.call_function("substring_index", line, F.lit(" "), F.lit(side) * h))
     own, less = (size / 2).cast("int"), ((size - 1) / 2).cast("int")
-    return F.when(size >= NEAR_WORDS, F.array_distinct(F.array(*half(own), *half(less)))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(size >= NEAR_WORDS, F.array_distinct(F.array(part(1, own), part(-1, own), part(1, less), part(-1, less))))
 
 
 def _earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line): the distinct lines with an earlier line at one edit."""
-    halves = materialize(distinct.filter(F.size("halves") > 0).select("line", F.explode("halves").alias("half")))
+    halves = materialize(distinct.filter("halves IS NOT NULL").select("line", F.explode("halves").alias("half")))
     shared = materialize(halves.groupBy("half").count().filter("count > 1").select("half"))
     near = materialize(halves.join(shared, "half").select("line").distinct().join(distinct.select("line", "place"), "line"))
     wanted = near.groupBy(F.col(f"place.{ROW}").alias(ROW)).agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
@@ -57,7 +56,7 @@ def _earlier_near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     first = keys.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("count")).filter("count > 1")
     pairs = keys.join(materialize(first.select("key", "first")), "key").filter("first < place").select("line", "first").distinct()
     pairs = pairs.join(texts.select("line", F.col("words").alias("a")), "line").join(texts.select(F.col("place").alias("first"), F.col("words").alias("b")), "first")
-    alike = lambda a, b: F.coalesce(F.nullif(F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False)), F.lit(0).cast("long")) - 1, F.least(F.size(a), F.size(b)).cast("long"))
+    alike = lambda a, b: F.coalesce(F.nullif(F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False)), F.lit(0).cast("long")) - 1, F.least(F.size(a), F.size(b)).cast("long"))
     same = alike(F.col("a"), F.col("b")) + alike(F.reverse("a"), F.reverse("b"))
     longest = F.greatest(F.size("a"), F.size("b"))
     return pairs.filter((F.abs(F.size("a") - F.size("b")) <= 1) & (same >= longest - 1)).select("line").distinct()
@@ -71,10 +70,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A NULL text becomes an empty one; other columns are ignored.
     """
     texts = numbered(docs.select("doc_id", "text"))
-    line = F.trim("line")
-    lines = texts.select(ROW, "doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).filter(line != "")
+    lines = texts.select(ROW, "doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).withColumn("line", F.trim("line"))
+    lines = lines.filter("line <> ''").withColumn("size", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW, "at").alias("place")
-    lines = materialize(lines.select(place, F.xxhash64(line).alias("line"), _halves(F.split(line, " ")).alias("halves")))
+    lines = materialize(lines.select(place, F.xxhash64("line").alias("line"), _halves(F.col("line"), F.col("size")).alias("halves")))
     distinct = materialize(lines.groupBy("line").agg(F.min(F.struct("place", "halves")).alias("one")).select("line", "one.*"))
     near = materialize(_earlier_near_lines(docs, distinct).withColumn("near", F.lit(True)))
     fate = distinct.select("line", F.col("place").alias("first")).join(near, "line", "left")
