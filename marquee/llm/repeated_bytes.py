@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import RangeHasher, mix, slices
@@ -100,18 +100,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(row, begin, end): the starts of strings in ``docs`` that also start elsewhere, as ranges."""
     texts = numbered(docs.select("text"))
     found = materialize(texts.mapInArrow(_stretches, f"{ROW} long, begin long, end long, half long, whole long, count long"))
-    kinds = materialize(
-        found.filter("half IS NOT NULL").groupBy("half", "whole")
+    # Dealt out by half, the kinds of a half meet without another shuffle; a piece of text brings one row of each.
+    same_half, same_string = Window.partitionBy("half"), Window.partitionBy("first", "second")
+    kinds = (
+        found.filter("half IS NOT NULL").repartition("half").groupBy("half", "whole")
         .agg(F.sum("count").alias("count"), F.min(F.struct(ROW, "begin", "end")).alias("one"))
+        .withColumn("all", F.sum("count").over(same_half))
+        .withColumn("single", F.count(F.when(F.col("count") == 1, 1)).over(same_half))
     )
-    halves = kinds.groupBy("half").agg(F.sum("count").alias("all"), F.count(F.when(F.col("count") == 1, 1)).alias("single")).filter("all > 1")
-    kinds = materialize(kinds.join(materialize(halves), "half"))
+    kinds = materialize(kinds.filter("all > 1").select("whole", "count", "single", "one"))
     known = found.filter("half IS NULL").select(ROW, "begin", "end")
     whole = found.join(kinds.filter("count > 1").select("whole"), "whole").select(ROW, "begin", "end")
     asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end")).alias("asked"))
-    strings = materialize(texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked").mapInArrow(_strings, f"{ROW} long, at long, first long, second long"))
-    again = materialize(strings.groupBy("first", "second").count().filter("count > 1").drop("count"))
-    single = strings.join(again, ["first", "second"]).select(ROW, F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
+    strings = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked").mapInArrow(_strings, f"{ROW} long, at long, first long, second long")
+    again = strings.withColumn("count", F.count(F.lit(1)).over(same_string)).filter("count > 1")
+    single = again.select(ROW, F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
     return known.union(whole).union(single)
 
 

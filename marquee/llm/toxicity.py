@@ -9,8 +9,8 @@ corpus. A rare expression therefore costs both classes the same, unless one of t
 has met it, or its first letters, more often than the corpus explains.
 
 A text is compared under the two models by log-likelihood ratios, normalised by length:
-over the whole text, and over the run of words where the ratio is highest, as a few
-abusive words make a long text toxic. A logistic fit on labelled documents that the
+over the whole text, and over the few different words with the highest ratios, as
+a few abusive words make a long text toxic. A logistic fit on labelled documents that the
 models have not seen turns these figures into a score.
 """
 
@@ -34,8 +34,9 @@ DISCOUNT = 0.75
 LEAST_SHARED = 0.03
 #: Letters after which a word is cut into pieces.
 CUTS = (3, 5)
-#: Lengths of the runs of words whose highest ratio counts.
-RUNS = (1, 4)
+#: Numbers of words with the highest ratios whose mean counts.
+HIGHEST = (1, 2, 4)
+FOLDS = 3
 _FLUSH = 2_000_000
 
 
@@ -164,16 +165,19 @@ class ClassModels:
         return total
 
     def figures(self, paths: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-        """For each text the mean ratio of its words, and of the runs of words where it is highest."""
-        result = np.zeros((texts, 1 + len(RUNS)))
+        """For each text the mean ratio of its words, and of its one, two, ... different words with the highest."""
+        result = np.zeros((texts, 1 + len(HIGHEST)))
         if len(paths):
-            ratio, size = self.ratios(paths), np.bincount(owner, minlength=texts)
-            result[:, 0] = np.bincount(owner, ratio, texts) / np.maximum(size, 1)
-            sums, full = np.concatenate([[0], np.cumsum(ratio, dtype=float)]), np.flatnonzero(size)
-            starts = np.searchsorted(owner, full)
-            for k, length in enumerate(RUNS, 1):
-                begin = np.maximum(np.repeat(starts, size[full]), np.arange(len(paths)) - length + 1)
-                result[full, k] = np.maximum.reduceat((sums[1:] - sums[begin]) / length, starts)
+            ratio = self.ratios(paths)
+            result[:, 0] = np.bincount(owner, ratio, texts) / np.maximum(np.bincount(owner, minlength=texts), 1)
+            high = np.flatnonzero(ratio > 0.5)
+            _, first = np.unique(paths[high, -1] ^ mix(owner[high].astype(np.uint64)), return_index=True)
+            high = high[first]
+            high = high[np.lexsort((-ratio[high], owner[high]))]
+            place = np.arange(len(high)) - np.searchsorted(owner[high], owner[high])
+            for k, words in enumerate(HIGHEST, 1):
+                top = high[place < words]
+                result[:, k] = np.bincount(owner[top], ratio[top], texts) / words
         return result
 
 
@@ -204,10 +208,17 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     shared = counts.join(docs.sparkSession.createDataFrame(pa.table({"node": asked.view(np.int64)})), "node").toArrow()
     nodes, places = shared["node"].to_numpy().view(np.uint64), shared["places"].to_numpy()
     total = counts.agg(F.sum("places")).first()[0] or 0
-    later = np.arange(len(texts)) % 3 == 2
-    models = ClassModels([t for t, out in zip(texts, later, strict=True) if not out], known[~later], nodes, places, total // (len(CUTS) + 1))
-    figures = [models.figures(t, np.zeros(len(t), int), 1)[0] for t, out in zip(texts, later, strict=True) if out]
-    return models, logistic(np.array(figures).reshape(-1, 1 + len(RUNS)), known[later])
+
+    def models(use: np.ndarray) -> ClassModels:
+        return ClassModels([t for t, u in zip(texts, use, strict=True) if u], known[use], nodes, places, total // (len(CUTS) + 1))
+
+    # Each part is scored by models fitted to the others; the final models see all.
+    figures, part = np.zeros((len(texts), 1 + len(HIGHEST))), np.arange(len(texts)) % FOLDS
+    for fold in range(FOLDS):
+        fitted = models(part != fold)
+        for i in np.flatnonzero(part == fold):
+            figures[i] = fitted.figures(texts[i], np.zeros(len(texts[i]), int), 1)[0]
+    return models(part >= 0), logistic(figures, known)
 
 
 def score(docs: DataFrame, fitted: tuple[ClassModels, np.ndarray]) -> DataFrame:
