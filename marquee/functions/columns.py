@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import INGEST_COLUMNS
 
+# A number in plain notation with a decimal point.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -13,6 +13,7 @@ results back with ``read_table`` or ``read_day``.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from typing import Iterable
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import ingest_parts, stamp_columns
+from marquee.operators.distribution import materialize
 from marquee.schemas import INGEST_COLUMNS
 
 DEFAULT_FORMAT = "orc"
@@ -70,11 +72,13 @@ def session_setting(spark: SparkSession, key: str, value: str):
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, run_instant, fmt: str = DEFAULT_FORMAT) -> None:
     """Stamp ``df`` with the run date and replace everything ``table`` held, all days included.
 
-    The writer is pinned to static overwrite, so a session set to dynamic
-    partition overwrite cannot keep older days alive.
+    The rows are computed and written to the shared work folder before the table is
+    touched, so a failing input leaves the stored days as they were. The writer is
+    pinned to static overwrite, so a session set to dynamic partition overwrite
+    cannot keep older days alive.
     """
     (
-        stamp_load_date(df, run_instant)
+        materialize(stamp_load_date(df, run_instant))
         .write.mode("overwrite")
         .format(fmt)
         .option("partitionOverwriteMode", "static")
@@ -83,6 +87,22 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: str, run_instant,
     )
 
 
+def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace the unpartitioned managed ``table`` with the rows of ``df``, which may read it.
+
+    The rows are written to a new table that then takes the old one's name, so a
+    failure while they are computed or written leaves the old table as it was.
+    """
+    staged = f"{table}_{uuid.uuid4().hex}"
+    try:
+        df.write.saveAsTable(staged)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(staged)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
+    spark.sql(f"ALTER TABLE {_quoted(staged)} RENAME TO {_quoted(table)}")
+
+
 def append_day(spark: SparkSession, df: DataFrame, table: str, run_instant, fmt: str = DEFAULT_FORMAT) -> None:
     """Stamp ``df`` and add it to its day, creating the table if needed; nothing is removed or merged."""
     (

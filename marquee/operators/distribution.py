@@ -1,18 +1,13 @@
-"""Distribution helpers: intermediate tables on shared storage, partitioning, checked broadcasts."""
+"""Distribution helpers: intermediate tables on shared storage and partitioning."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.catalog import checkpoint_root
 
-# Largest row count a join side may have to be broadcast after a runtime check.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 
@@ -24,17 +19,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast only if it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked, so the planner falls back to
-    a shuffled join (with adaptive skew splitting) instead of exhausting memory.
-    """
-    df = materialize(df)
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def hash_partitioned(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` into ``partitions`` parts; unchanged when not asked for."""
     if not partitions:

@@ -74,12 +74,12 @@ def collaboration_distance(credits: DataFrame, source: str) -> DataFrame:
         if seen_titles is not None:
             titles = titles.join(seen_titles, "tconst", "left_anti")
         titles = materialize(titles)
-        seen_titles = titles if seen_titles is None else materialize(seen_titles.unionByName(titles))
+        seen_titles = titles if seen_titles is None else seen_titles.unionByName(titles)
         people = edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
         frontier = materialize(
             people.join(reached.select("nconst"), "nconst", "left_anti").withColumn("distance", F.lit(step))
         )
-        reached = materialize(reached.unionByName(frontier))
+        reached = reached.unionByName(frontier)
     return reached.select("nconst", F.col("distance").cast("int"))
 
 

@@ -18,7 +18,7 @@ from marquee.functions.columns import (
     rating_weighted_score,
     ratio_score,
 )
-from marquee.operators.distribution import broadcast_if_small, hash_partitioned, materialize
+from marquee.operators.distribution import hash_partitioned, materialize
 
 MEAN = "averageNumberOfVotes"
 SCORE = "score"
@@ -94,10 +94,11 @@ def with_group_mean(
     """Add the mean of ``value`` within each ``group`` value (NULL is a group of its own).
 
     The means are aggregated first and joined back null-safely; the small means
-    table is broadcast only after its size is checked.
+    table is written first, so the planner
+    knows its size when it picks the join.
     """
     means = df.groupBy(group).agg(F.avg(value).cast("double").alias(name))
-    means = broadcast_if_small(means.withColumnRenamed(group, "_group"))
+    means = materialize(means.withColumnRenamed(group, "_group"))
     joined = df.join(means, df[group].eqNullSafe(means["_group"]))
     return joined.drop("_group")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import trim_control
+from marquee.operators.dated_tables import replace_table
 
 
 def clean_settings(settings: DataFrame, order: str = "set_at") -> DataFrame:
@@ -30,7 +31,7 @@ def clean_settings(settings: DataFrame, order: str = "set_at") -> DataFrame:
 
 def save_settings(spark: SparkSession, settings: DataFrame, table: str) -> None:
     """Replace the content of an unpartitioned key/value table with ``Field``, ``FieldValue`` rows."""
-    settings.select("Field", "FieldValue").write.mode("overwrite").saveAsTable(table)
+    replace_table(spark, settings.select("Field", "FieldValue"), table)
 
 
 # Expected-result SQL (DuckDB dialect) over the settings table, used to test the cleanup.

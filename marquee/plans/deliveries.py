@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import within_tolerance
-from marquee.operators.dated_tables import session_setting, table_exists
+from marquee.operators.dated_tables import replace_table, session_setting, table_exists
 from marquee.operators.ranking import MEAN, RANK, SCORE, top_k_per_group, with_group_mean, with_score
 from marquee.schemas import INGEST_COLUMNS, TITLE_BASICS
 from marquee.sources.deliveries import (
@@ -227,11 +227,9 @@ def merge_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
 def upsert_ratings_table(spark: SparkSession, table: str, delivered: DataFrame) -> DataFrame:
     """Merge delivered ratings into a stored current-ratings table, in place; returns it read back.
 
-    The merged rows are written to the checkpoint folder first, so the table can
-    be replaced while it is also the merge's input.
+    The merged rows take the table's place only once they are written in full.
     """
-    merged = merge_ratings(spark.table(table), delivered).checkpoint(eager=True)
-    merged.write.mode("overwrite").saveAsTable(table)
+    replace_table(spark, merge_ratings(spark.table(table), delivered), table)
     return spark.table(table)
 
 

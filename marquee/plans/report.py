@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.distribution import broadcast_if_small
+from marquee.operators.distribution import materialize
 from marquee.operators.ranking import (
     MEAN,
     RANK,
@@ -104,11 +104,11 @@ def top_title_credits(top: DataFrame, credits: DataFrame, people: DataFrame) ->
     """Every credit of the top titles whose person is known, with the person's details.
 
     The large credits table meets the k top titles in a broadcast join, so it is
-    never shuffled. The matched credits are then joined to people, broadcast
-    when their checked size allows and otherwise shuffled with skew splitting.
+    never shuffled. The matched credits are written first, so the planner knows
+    their size when it joins them to the people.
     """
     matched = credits.select("tconst", "ordering", "nconst", "job").join(_top_keys(top), "tconst")
-    matched = broadcast_if_small(matched)
+    matched = materialize(matched)
     named = people.select("nconst", "primaryName", "primaryProfession", "knownForTitles").join(
         matched, "nconst"
     )

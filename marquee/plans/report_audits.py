@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.distribution import broadcast_if_small
+from marquee.operators.distribution import materialize
 from marquee.operators.quality import distinct_credits
 from marquee.operators.ranking import (
     MEAN,
@@ -60,7 +60,7 @@ def _people_keys(people: DataFrame) -> DataFrame:
 
 def most_credited_people(top: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """People ranked by how many distinct credits they hold on the top titles."""
-    matched = broadcast_if_small(_top_credits(top, credits))
+    matched = materialize(_top_credits(top, credits))
     known = _people_keys(people).join(matched, "nconst")
     return known.groupBy("nconst", "primaryName").agg(
         F.count(F.lit(1)).alias("credits"),
@@ -79,7 +79,7 @@ def dropped_top_title_credits(top: DataFrame, credits: DataFrame, people: DataFr
 
 def top_title_people_roles(top: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """Per top title and credit category: distinct known people and distinct credits."""
-    matched = broadcast_if_small(_top_credits(top, credits))
+    matched = materialize(_top_credits(top, credits))
     known = people.select("nconst").join(matched, "nconst")
     return known.groupBy(RANK, "tconst", "category").agg(
         F.countDistinct("nconst").alias("people"),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.columns import PLAIN_DECIMAL
 from marquee.schemas import TITLE_BASICS, TITLE_RATINGS
 
 RATINGS_PREFIX = "title.ratings."
@@ -32,7 +33,6 @@ ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 NULL_MARKER = "\\N"
 
 # Plain numbers: optional sign, digits, optional fraction; no exponent, grouping or unit.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 LINES_SCHEMA = T.StructType([
@@ -88,7 +88,7 @@ def typed_field(i: int, data_type: T.DataType) -> Column:
     raw = _field(i)
     if isinstance(data_type, T.StringType):
         return raw
-    pattern = _PLAIN_DECIMAL if isinstance(data_type, T.DecimalType) else _PLAIN_INTEGER
+    pattern = PLAIN_DECIMAL if isinstance(data_type, T.DecimalType) else _PLAIN_INTEGER
     return F.when(raw.rlike(pattern), raw.try_cast(data_type))
 
 

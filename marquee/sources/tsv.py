@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from marquee.functions.columns import strip_suffix
+from marquee.functions.columns import PLAIN_DECIMAL, strip_suffix
 from marquee.schemas import EXTRACTS
 
 NULL_MARKER = "\\N"
@@ -30,10 +30,13 @@ def read_tsv(
     """Read headed tab-separated files at ``path`` (a file, folder or glob) under ``schema``.
 
     ``quote=None`` turns quoting off; pass ``'"'`` to honour quotes instead.
-    ``recursive`` reads every file below ``path``, at any depth.
+    ``recursive`` reads every file below ``path``, at any depth. Decimals are read as
+    text first, as Spark's reader takes the comma in ``7,4`` for a thousands separator.
     """
+    decimals = [f for f in schema.fields if isinstance(f.dataType, DecimalType)]
+    as_text = StructType([StructField(f.name, StringType()) if f in decimals else f for f in schema.fields])
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .option("sep", "\t")
         .option("header", True)
         .option("mode", "PERMISSIVE")
@@ -47,7 +50,13 @@ def read_tsv(
         reader = reader.option("recursiveFileLookup", True)
     if _CORRUPT in schema.fieldNames():
         reader = reader.option("columnNameOfCorruptRecord", _CORRUPT)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    values = {f.name: F.when(F.col(f.name).rlike(PLAIN_DECIMAL), F.col(f.name).try_cast(f.dataType)) for f in decimals}
+    if _CORRUPT in schema.fieldNames():
+        for name, value in values.items():
+            unread = F.when(value.isNull(), F.col(name))
+            rows = rows.withColumn(_CORRUPT, F.coalesce(_CORRUPT, unread))
+    return rows.withColumns(values) if values else rows
 
 
 def read_tsv_well_formed(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:

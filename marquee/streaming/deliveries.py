@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.dated_tables import quoted_table, session_setting, sql_text, table_exists
+from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, sql_text, table_exists
 from marquee.operators.distribution import materialize
 from marquee.plans import deliveries as batch
 from marquee.plans import report
@@ -194,8 +194,8 @@ class TopTitles(LatestRatings):
         super().apply(spark, lines)
         merged = batch.merge_ratings(self.ratings, spark.table(self.latest_table))
         top = report.top_titles(self.titles, merged.select("tconst", "averageRating", "numVotes"), k=self.k)
-        top.select("tconst", "averageRating", "numVotes", report.MEAN, report.SCORE, report.RANK).write.mode(
-            "overwrite").saveAsTable(self.top_table)
+        columns = ["tconst", "averageRating", "numVotes", report.MEAN, report.SCORE, report.RANK]
+        replace_table(spark, top.select(*columns), self.top_table)
 
 
 def start_top_titles(spark, root, titles, ratings, rows_table, latest_table, top_table, checkpoint,
