@@ -17,6 +17,7 @@ models have not seen turns these figures into a score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,15 @@ def _distinct(paths: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return paths[first]
 
 
+def _different_words(texts: list[np.ndarray]) -> np.ndarray:
+    """One path for every different word of all texts, gathered a few texts at a time."""
+    found = np.zeros((0, len(CUTS) + 1), np.uint64)
+    for k in range(0, len(texts), 200):
+        found = np.concatenate([found, *texts[k : k + 200]])
+        found = _distinct(found, np.zeros(len(found), np.int64))
+    return found
+
+
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, places) of a partition, summed before Spark shuffles them."""
     keys, counts, held = [], [], 0
@@ -108,9 +118,8 @@ class ClassModels:
     def __init__(self, texts: list[np.ndarray], labels: np.ndarray, nodes: np.ndarray, places: np.ndarray, total: int):
         """``nodes`` (sorted) and ``places`` are the corpus counts of the sample's word beginnings."""
         root = np.uint64(0)
-        paths = [_distinct(t, np.zeros(len(t), int)) for t in texts]
         chances, rests = [], []
-        own = _distinct(np.concatenate([*paths, np.zeros((0, len(CUTS) + 1), np.uint64)]), np.zeros(sum(map(len, paths)), int))
+        own = _different_words(texts)
         own = np.column_stack([np.full(len(own), root), own])
         child, first = np.unique(own[:, 1:], return_index=True)
         parent = own[:, :-1].reshape(-1)[first]
@@ -123,8 +132,11 @@ class ClassModels:
         shared = np.ones(len(self.nodes))
         shared[at] = np.minimum(corpus[at] / corpus[above], 1)
         for label in (0, 1):
-            seen = [np.append(p.reshape(-1), np.full(len(p), root)) for p, y in zip(paths, labels, strict=True) if y == label]
-            count = np.bincount(np.searchsorted(self.nodes, np.concatenate(seen)) if seen else [], minlength=len(self.nodes)).astype(float)
+            count = np.zeros(len(self.nodes))
+            for text in (t for t, y in zip(texts, labels, strict=True) if y == label):
+                seen = _distinct(text, np.zeros(len(text), np.int64))
+                np.add.at(count, np.searchsorted(self.nodes, seen.reshape(-1)), 1)
+                count[0] += len(seen)  # the root
             kinds = np.bincount(above, count[at] > 0, len(self.nodes))
             rest = np.where(kinds > 0, np.maximum(DISCOUNT * kinds / np.maximum(count, 1), LEAST_SHARED), 1)
             own_mass = np.maximum(count - DISCOUNT * kinds, 1e-9)
@@ -200,11 +212,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     """
     sample = labelled_sample(docs, labels, label, sample_rows).select("text", "label")
     rows = sample.mapInArrow(_sample_paths, "paths binary, label int").collect()
-    rows.sort(key=lambda r: (r.label, bytes(r.paths)))
+    rows.sort(key=lambda r: (r.label, md5(r.paths, usedforsecurity=False).digest()))
     texts = [np.frombuffer(r.paths, np.uint64).reshape(-1, len(CUTS) + 1) for r in rows]
     known = np.array([r.label for r in rows], int)
     counts = materialize(corpus_counts(docs))
-    asked = np.unique(np.concatenate([t.reshape(-1) for t in texts] or [np.zeros(0, np.uint64)]))
+    asked = np.unique(_different_words(texts))
     shared = counts.join(docs.sparkSession.createDataFrame(pa.table({"node": asked.view(np.int64)})), "node").toArrow()
     nodes, places = shared["node"].to_numpy().view(np.uint64), shared["places"].to_numpy()
     total = counts.agg(F.sum("places")).first()[0] or 0
