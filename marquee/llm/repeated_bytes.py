@@ -5,8 +5,10 @@ whose halves are repeated can be repeated. To keep the positions few, halves are
 ranked at sampled positions: every string names the half inside it with the lowest hash,
 so equal strings name the same one, and neighbours mostly share it. Neighbouring strings
 that share a half form a stretch. Stretches whose half is unique are done. Stretches that
-are repeated as a whole are done, too, but for one of each kind. The strings of the other
-stretches are ranked one by one at the next offset, as pairs of half ranks.
+are repeated as a whole are done, too, but for one of each kind. The other stretches are cut
+into groups of strings that begin at nearly the same distance from the half, and ranked by
+the core that all strings of the group hold. The strings around repeated cores are few; they
+are ranked one by one, as pairs of half ranks.
 
 Ranks are 64-bit hashes, so a string is compared by 128 bits.
 """
@@ -27,6 +29,8 @@ from marquee.operators.distribution import materialize
 
 LENGTH = 200
 HALF = LENGTH // 2
+#: Neighbouring string starts that are ranked together by their common core.
+GROUP = 26
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -42,8 +46,9 @@ def lowest_halves(ranks: np.ndarray) -> np.ndarray:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, begin, end, half, whole, count) of the stretches of strings; begin and end are string starts.
+    """(row, begin, end, middle, half, whole, count) of the stretches of strings.
 
+    Begin and end are string starts, the middle is where the half starts.
     Stretches that a piece of text holds more than once are listed once with their count;
     the others of the kind are known to be repeated and have no half.
     """
@@ -74,46 +79,74 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = stops[np.append(heads[1:], len(starts)) - 1]
             begin, base = starts[heads], offsets[text[heads]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(ROW).take(pa.array(text[heads] + row)), pa.array(begin - base), pa.array(ends - base)]
+                [batch.column(ROW).take(pa.array(text[heads] + row)), pa.array(begin - base), pa.array(ends - base), pa.array(half[begin] - base)]
                 + [pa.array(v[heads].view(np.int64), mask=again[heads]) for v in (rank, whole)] + [pa.array(count[kind][heads])],
-                [ROW, "begin", "end", "half", "whole", "count"],
+                [ROW, "begin", "end", "middle", "half", "whole", "count"],
             )
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, at, first, second) of every string of the asked stretches: the ranks of its halves."""
+def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, begin, core, bytes) of the groups of strings in the asked stretches.
+
+    The core is the rank of the bytes that every string of the group holds; ``bytes``
+    runs from the first string's start to the last one's end.
+    """
     for batch in batches:
         asked = batch.column("asked")
         for row, data, offsets in slices(batch.column("text")):
-            own = [(i, s["begin"], s["end"]) for i in range(len(offsets) - 1) for s in asked[row + i].as_py()]
-            for k in range(0, len(own), 4096):
-                part = own[k : k + 4096]
-                hasher = RangeHasher(data) if k == 0 else hasher
-                at = np.concatenate([np.arange(b, e) for _, b, e in part])
-                text = np.repeat([i for i, _, _ in part], [e - b for _, b, e in part])
-                place = at + offsets[text]
-                ranks = [pa.array(hasher(place + o, place + o + HALF).view(np.int64)) for o in (0, HALF)]
-                yield pa.RecordBatch.from_arrays([batch.column(ROW).take(pa.array(text + row)), pa.array(at), *ranks], [ROW, "at", "first", "second"])
+            own = [(i, s["begin"], s["end"], s["middle"]) for i in range(len(offsets) - 1) for s in asked[row + i].as_py()]
+            if not own:
+                continue
+            text, begin, end, middle = np.array(own, np.int64).T
+            hasher, base = RangeHasher(data), offsets[text]
+            for near in range(0, LENGTH - HALF + 1, GROUP):
+                far = min(near + GROUP - 1, LENGTH - HALF)
+                first, last = np.maximum(begin, middle - far), np.minimum(end - 1, middle - near)
+                some = np.flatnonzero(first <= last)
+                core = hasher((base + middle - near)[some], (base + middle - far)[some] + LENGTH)
+                held = [data[i:j].tobytes() for i, j in zip((base + first)[some], (base + last)[some] + LENGTH, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(ROW).take(pa.array(text[some] + row)), pa.array(first[some]), pa.array(core.view(np.int64)), pa.array(held, pa.binary())],
+                    [ROW, "begin", "core", "bytes"],
+                )
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, at, first, second) of every string of the groups: the ranks of its halves."""
+    for batch in batches:
+        held = batch.column("bytes").to_pylist()
+        size = np.array([len(h) for h in held], np.int64)
+        hasher, many = RangeHasher(np.frombuffer(b"".join(held), np.uint8)), size - LENGTH + 1
+        of = np.repeat(np.arange(len(held)), many)
+        step = np.arange(len(of)) - np.repeat(np.cumsum(many) - many, many)
+        place = (np.cumsum(size) - size)[of] + step
+        ranks = [pa.array(hasher(place + o, place + o + HALF).view(np.int64)) for o in (0, HALF)]
+        at = batch.column("begin").to_numpy(zero_copy_only=False)[of] + step
+        yield pa.RecordBatch.from_arrays([batch.column(ROW).take(pa.array(of)), pa.array(at), *ranks], [ROW, "at", "first", "second"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(row, begin, end): the starts of strings in ``docs`` that also start elsewhere, as ranges."""
     texts = numbered(docs.select("text"))
-    found = materialize(texts.mapInArrow(_stretches, f"{ROW} long, begin long, end long, half long, whole long, count long"))
+    found = materialize(texts.mapInArrow(_stretches, f"{ROW} long, begin long, end long, middle long, half long, whole long, count long"))
     # Dealt out by half, the kinds of a half meet without another shuffle; a piece of text brings one row of each.
-    same_half, same_string = Window.partitionBy("half"), Window.partitionBy("first", "second")
+    same_half = Window.partitionBy("half")
     kinds = (
         found.filter("half IS NOT NULL").repartition("half").groupBy("half", "whole")
-        .agg(F.sum("count").alias("count"), F.min(F.struct(ROW, "begin", "end")).alias("one"))
+        .agg(F.sum("count").alias("count"), F.min(F.struct(ROW, "begin", "end", "middle")).alias("one"))
         .withColumn("all", F.sum("count").over(same_half))
         .withColumn("single", F.count(F.when(F.col("count") == 1, 1)).over(same_half))
     )
     kinds = materialize(kinds.filter("all > 1").select("whole", "count", "single", "one"))
     known = found.filter("half IS NULL").select(ROW, "begin", "end")
     whole = found.join(kinds.filter("count > 1").select("whole"), "whole").select(ROW, "begin", "end")
-    asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end")).alias("asked"))
-    strings = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked").mapInArrow(_strings, f"{ROW} long, at long, first long, second long")
-    again = strings.withColumn("count", F.count(F.lit(1)).over(same_string)).filter("count > 1")
+    asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end", "middle")).alias("asked"))
+    groups = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked")
+    groups = materialize(groups.mapInArrow(_cores, f"{ROW} long, begin long, core long, bytes binary"))
+    shared = materialize(groups.groupBy("core").count().filter("count > 1").select("core"))
+    strings = groups.join(shared, "core").select(ROW, "begin", "bytes").mapInArrow(_strings, f"{ROW} long, at long, first long, second long")
+    strings = materialize(strings)
+    again = strings.join(materialize(strings.groupBy("first", "second").count().filter("count > 1").drop("count")), ["first", "second"])
     single = again.select(ROW, F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
     return known.union(whole).union(single)
 
