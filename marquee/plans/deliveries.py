@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import within_tolerance
-from marquee.operators.dated_tables import replace_table, session_setting, table_exists
+from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, sql_text, table_exists
 from marquee.operators.ranking import MEAN, RANK, SCORE, top_k_per_group, with_group_mean, with_score
 from marquee.schemas import INGEST_COLUMNS, TITLE_BASICS
 from marquee.sources.deliveries import (
@@ -141,11 +141,11 @@ def latest_rating_per_title(lines: DataFrame) -> DataFrame:
 
     Only the latest delivery of each file counts. Per title the row of the
     latest business day wins, then the latest delivery, then the largest line
-    number; its values win even when NULL. The winner is chosen by a max over
+    number, then the last file name; its values win even when NULL. The winner is chosen by a max over
     an ordering struct, which Spark combines map-side.
     """
     rows = latest_ratings_rows(lines).filter(F.col("tconst").isNotNull())
-    order = F.struct("business_date", "delivered_at", "line_no")
+    order = F.struct("business_date", "delivered_at", "line_no", "file_name")
     best = rows.groupBy("tconst").agg(
         F.max_by(F.struct("averageRating", "numVotes", "business_date"), order).alias("_best")
     )
@@ -166,6 +166,26 @@ def replay_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def clear_withdrawn_files(spark: SparkSession, lines: DataFrame, table: str) -> None:
+    """Drop the stored rows of ratings files whose latest delivery in ``lines`` has no data rows.
+
+    Such a delivery withdraws all its file held, but leaves no rows to overwrite the
+    old ones with. The list holds one name for each empty file, no rows.
+    """
+    if not table_exists(spark, table):
+        return
+    latest = latest_only(lines.filter(F.col("file_name").startswith(RATINGS_PREFIX)))
+    filled = latest_ratings_rows(lines).select("file_name").distinct()
+    empty = latest.select("file_name").distinct().join(filled, "file_name", "left_anti")
+    parts = [
+        f"PARTITION (IngestYear = '{r.day:%Y}', IngestMonth = '{r.day:%m}', IngestDay = '{r.day:%d}', "
+        f"source_file = {sql_text(r.file_name)})"
+        for r in empty.withColumn("day", business_date()).filter("day IS NOT NULL").collect()
+    ]
+    if parts:
+        spark.sql(f"ALTER TABLE {quoted_table(table)} DROP IF EXISTS {', '.join(parts)}")
+
+
 def apply_deliveries(spark: SparkSession, rows: DataFrame, table: str, fmt: str = "orc") -> None:
     """Write replayed ratings rows into a dated table, replacing each file's earlier rows.
 
@@ -193,7 +213,8 @@ def read_replayed(spark: SparkSession, table: str) -> DataFrame:
 
 def replay_ratings_deliveries(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Load every ratings delivery into ``table`` as its business day; a redelivery replaces
-    the earlier rows of its file. Returns the table read back."""
+    the earlier rows of its file, also when it holds none. Returns the table read back."""
+    clear_withdrawn_files(spark, lines, table)
     apply_deliveries(spark, replay_rows(lines), table)
     return read_replayed(spark, table)
 
@@ -429,7 +450,7 @@ LATEST_RATING_PER_TITLE_SQL = _RATINGS_ROWS_SQL + """, latest AS (
 )
 SELECT tconst, w.r AS averageRating, w.v AS numVotes, w.d AS business_date
 FROM (SELECT tconst, arg_max({'r': averageRating, 'v': numVotes, 'd': business_date},
-                             (business_date, delivered_at, line_no)) AS w
+                             (business_date, delivered_at, line_no, file_name)) AS w
       FROM latest WHERE tconst IS NOT NULL GROUP BY tconst)
 """
 

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, sql_text, table_exists
+from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, table_exists
 from marquee.operators.distribution import materialize
 from marquee.plans import deliveries as batch
 from marquee.plans import report
 from marquee.schemas import INGEST_COLUMNS
 from marquee.sources.deliveries import (
     RATINGS_PREFIX,
-    business_date,
     latest_only,
     line_text,
     lines_of_files,
@@ -59,23 +58,6 @@ def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, parts:
         ordered.write.insertInto(table, overwrite=True)
 
 
-def _clear_files_without_rows(spark: SparkSession, lines: DataFrame, rows: DataFrame, table: str) -> None:
-    """Drop the (day, file) parts of files whose newest delivery in this batch has no data rows.
-
-    The list is bounded by the files of one micro-batch.
-    """
-    if not table_exists(spark, table):
-        return
-    files = latest_only(lines.filter(F.col("file_name").startswith(RATINGS_PREFIX))).select("file_name").distinct()
-    empty = files.join(rows.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_anti")
-    for row in empty.withColumn("_d", business_date()).collect():
-        if row._d is None:
-            continue
-        spec = (f"IngestYear = '{row._d:%Y}', IngestMonth = '{row._d:%m}', IngestDay = '{row._d:%d}', "
-                f"source_file = {sql_text(row.file_name)}")
-        spark.sql(f"ALTER TABLE {quoted_table(table)} DROP IF EXISTS PARTITION ({spec})")
-
-
 class RatingsIngest:
     """Applies each batch of landed ratings files to a dated table, as the batch replay does."""
 
@@ -84,7 +66,7 @@ class RatingsIngest:
 
     def apply(self, spark: SparkSession, lines: DataFrame) -> DataFrame:
         rows = materialize(batch.replay_rows(lines))
-        _clear_files_without_rows(spark, lines, rows, self.table)
+        batch.clear_withdrawn_files(spark, lines, self.table)
         batch.apply_deliveries(spark, rows, self.table)
         return rows
 
@@ -130,10 +112,10 @@ class LatestRatings:
             before = spark.table(self.rows_table).join(files, "source_file", "left_semi").select("tconst")
             touched = touched.unionByName(before)
         touched = materialize(touched.filter(F.col("tconst").isNotNull()).distinct())
-        _clear_files_without_rows(spark, lines, rows, self.rows_table)
+        batch.clear_withdrawn_files(spark, lines, self.rows_table)
         _overwrite_partitions(spark, rows, self.rows_table, [*INGEST_COLUMNS, "source_file"], cluster=True)
         stored = spark.table(self.rows_table).join(touched, "tconst", "left_semi")
-        order = F.struct("_day", "delivered_at", "line_no")
+        order = F.struct("_day", "delivered_at", "line_no", "source_file")
         winners = materialize(
             stored.withColumn("_day", F.to_date(F.concat_ws("-", *INGEST_COLUMNS)))
             .groupBy("tconst")

@@ -119,6 +119,21 @@ def test_replay_table_is_repeatable(spark, data_dir):
     assert all(r.matches for r in reconciled if not r.superseded)
 
 
+def test_redelivery_without_rows_withdraws_its_file(spark):
+    from datetime import timedelta
+
+    from marquee.catalog import fresh_database
+
+    # Made-up deliveries: the first file is delivered again with its header only.
+    header, table = "tconst\taverageRating\tnumVotes", f"{fresh_database(spark, 'withdrawn')}.ratings"
+    a, b = "title.ratings.2024-01-01.s000.tsv", "title.ratings.2024-01-01.s001.tsv"
+    first = [(a, AT, 1, header), (a, AT, 2, "tt1\t5.0\t10"), (b, AT, 1, header), (b, AT, 2, "tt2\t6.0\t20")]
+    assert deliveries.replay_ratings_deliveries(spark, _lines(spark, first), table).count() == 2
+    again = _lines(spark, [(a, AT + timedelta(days=1), 1, header)])
+    for _ in range(2):
+        assert [r.tconst for r in deliveries.replay_ratings_deliveries(spark, again, table).collect()] == ["tt2"]
+
+
 def test_upsert_table_twice_is_stable(spark, data_dir):
     from marquee.catalog import fresh_database, read_table
 
