@@ -1,7 +1,9 @@
 """Passages that repeat across documents, removed by sliding spans of sentences.
 
-Every sentence starts a span: the run of consecutive sentences from there that has at
-least ``SPAN_SENTENCES`` sentences and ``SPAN_WORDS`` words. Spans are hashed, and equal
+Every sentence starts a span and ends one: the shortest run of consecutive sentences
+from there, or up to there, that has at least ``SPAN_SENTENCES`` sentences and
+``SPAN_WORDS`` words. Together they cover a repeated passage to its last sentence. A
+sentence of ``LONG_SENTENCE`` words is a span by itself. Spans are hashed, and equal
 hashes meet in one global aggregation that keeps where the span occurs first. The
 sentences of all its other occurrences are removed. Case, punctuation and white space
 between words don't count.
@@ -23,6 +25,8 @@ from marquee.operators.distribution import materialize
 SPAN_SENTENCES = 2
 #: Shorter spans of words recur by chance.
 SPAN_WORDS = 20
+#: A sentence with so many words doesn't recur by chance, even alone.
+LONG_SENTENCE = 50
 
 _CLOSE, _SPACE = np.zeros(256, bool), np.zeros(256, bool)
 _CLOSE[list(b".!?")] = True
@@ -50,11 +54,14 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def spans(word: np.ndarray, first: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, first sentence, sentence after the last) of every span."""
     ends = np.append(first[1:], len(word))
-    begin = np.arange(len(first))
-    last = np.maximum(np.searchsorted(ends, first + SPAN_WORDS), begin + SPAN_SENTENCES - 1)
-    whole = last < len(first)
-    whole[whole] = owner[last[whole]] == owner[whole]
-    begin, last = begin[whole], last[whole]
+    each = np.arange(len(first))
+    last = np.maximum(np.searchsorted(ends, first + SPAN_WORDS), each + SPAN_SENTENCES - 1)
+    begin = np.minimum(np.searchsorted(first, ends - SPAN_WORDS, "right") - 1, each - SPAN_SENTENCES + 1)
+    long = each[ends - first >= LONG_SENTENCE]
+    begin, last = np.concatenate([each, begin, long]), np.concatenate([last, each, long])
+    whole = (begin >= 0) & (last < len(first))
+    whole[whole] = owner[begin[whole]] == owner[last[whole]]
+    begin, last = np.divmod(np.unique(begin[whole] * len(first) + last[whole]), max(1, len(first)))
     power, inverse = powers(len(word) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(word * power[:-1])])
     start, stop = first[begin], ends[last]
