@@ -4,7 +4,8 @@ An item of m characters that occurs with at most k edits shares at least
 m - q + 1 - k * q of its character q-grams with the document, all on neighbouring
 diagonals (position in the document less position in the item). Shared q-grams are
 counted in overlapping bands of diagonals; the regions that reach the bound are
-verified by an alignment limited to the band.
+verified by an alignment limited to the band. Short items are found by the hashes of
+whole words, without edits.
 
 Texts are compared in lower case, with every run of other characters than letters
 and digits as one space. The items are searched in blocks of bounded size, each
@@ -26,7 +27,7 @@ from marquee.llm.rows import ROW, numbered, without
 GRAM = 8
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.08
-#: Items with fewer characters occur in ordinary prose and are not searched.
+#: Items with fewer characters come close to ordinary prose and must occur unchanged, as whole words.
 LEAST_CHARS = 40
 BLOCK_CHARS = 1_000_000
 _FILTER_BITS = 22
@@ -50,10 +51,15 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return codes, places - np.repeat(before[:-1], np.diff(cuts)), cuts
 
 
+def _sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums before each character, and factors, that give the hash of any range."""
+    power, inverse = powers(len(codes) + 1)
+    return np.concatenate([[np.uint64(0)], np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * power[:-1])]), inverse
+
+
 def grams(codes: np.ndarray) -> np.ndarray:
     """A hash for the q-gram that starts at each character."""
-    power, inverse = powers(len(codes) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * power[:-1])])
+    sums, inverse = _sums(codes)
     return mix((sums[GRAM:] - sums[:-GRAM]) * inverse[: max(0, len(sums) - GRAM)])
 
 
@@ -79,6 +85,10 @@ class Items:
             codes, _, cuts = plain(data, offsets)
             self.codes += [codes[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         known = [(i, c[:-1] if len(c) and c[-1] == 32 else c) for i, c in zip(ids, self.codes, strict=True)]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, c in known:
+            if 0 < len(c) < LEAST_CHARS:
+                self.short.setdefault(len(c), {}).setdefault(int(_sums(c)[0][-1]), []).append(i)
         known = [(i, c) for i, c in known if len(c) >= LEAST_CHARS]
         self.ids, self.codes = [i for i, _ in known], [c for _, c in known]
         self.sizes = np.array([len(c) for c in self.codes], np.int64)
@@ -124,19 +134,39 @@ class Items:
             low = band[k] * (self.edits[item[k]] + 1) - self.sizes[item[k]]
             yield int(text[k]), int(item[k]), int(low), int(low + 2 * self.edits[item[k]] + 1)
 
+    def whole_words(self, codes: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text index, item id, first character, character after the last) of the short items' occurrences."""
+        if not self.short or not len(codes):
+            return
+        sums, inverse = _sums(codes)
+        begins = np.append(True, codes[:-1] == 32)
+        begins[cuts[cuts < len(codes)]] = True
+        starts = np.flatnonzero(begins & (codes != 32))
+        text = np.searchsorted(cuts, starts, "right") - 1
+        for size, known in self.short.items():
+            stops, ends = starts + size, cuts[text + 1]
+            whole = (stops == ends) | ((stops < ends) & (codes[np.minimum(stops, len(codes) - 1)] == 32))
+            first, of = starts[whole], text[whole]
+            hashes = (sums[first + size] - sums[first]) * inverse[first]
+            for k in np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64))):
+                for item_id in known[int(hashes[k])]:
+                    yield int(of[k]), item_id, int(first[k]), int(first[k] + size)
+
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Arrow function from (row number, doc_id, text) to the verified occurrences."""
         for batch in batches:
             found = []
             for start, data, offsets in slices(batch.column("text"), lower=True):
                 codes, places, cuts = plain(data, offsets)
+                for text, item_id, first, stop in self.whole_words(codes, cuts):
+                    found.append((start + text, item_id, int(places[first]), int(places[stop - 1]) + 1, 0))
                 last = (-1, -1, -1)
-                for text, item, low, high in self.regions(codes, cuts):
-                    if (text, item) == last[:2] and low < last[2]:
-                        continue  # the same occurrence in the overlapping band
+                for text, item, low, high in self.regions(codes, cuts) if self.ids else ():
                     edits, size = int(self.edits[item]), int(self.sizes[item])
                     begin, stop = cuts[text] + max(0, low - edits), min(cuts[text + 1], cuts[text] + high + size + edits)
                     distance, end = align(self.codes[item], codes[begin:stop])
+                    if (text, item) == last[:2] and begin + end - cuts[text] <= last[2] + edits:
+                        continue  # the same occurrence in the overlapping band
                     if distance <= edits:
                         if distance:
                             distance, size = align(self.codes[item][::-1], codes[begin : begin + end][::-1])
@@ -168,7 +198,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = f"{ROW} long, doc_id long, item_id long, start long, stop long, edits long"
     rows, found = numbered(docs.select("doc_id", "text")), None
     for items in _blocks(benchmark):
-        if items.ids:
+        if items.ids or items.short:
             more = rows.mapInArrow(items.search, schema)
             found = more if found is None else found.union(more)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found
@@ -178,6 +208,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each occurrence of a benchmark item in a document.
 
     Columns: doc_id, item_id, start and stop (characters of the text) and edits.
+    Items of fewer than ``LEAST_CHARS`` characters count where they occur as whole words.
     Documents without a passage, NULL and empty texts give no row; an empty benchmark
     gives none at all. Of items with equal texts the smallest id is named.
     """

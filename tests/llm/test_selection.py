@@ -44,6 +44,16 @@ def test_benchmark_passages_with_edits(stored):
     assert decontamination.benchmark_passages(stored(rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_and_adjoining_benchmark_passages(stored):
+    rows = [(1, "So: who  wrote Hamlet?", None), (2, "Who wrote Hamlets", None), (3, "x who wrote", None), (4, "Hamlet", None), (5, f"{ITEM} {ITEM}. {ITEM}", None)]
+    benchmark = stored([(7, ITEM), (8, "Who wrote Hamlet?"), (9, "?")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.start, r.stop, r.edits) for r in decontamination.benchmark_passages(stored(rows), benchmark).collect())
+    size = len(ITEM)
+    assert found == [(1, 8, 4, 21, 0), (5, 7, 0, size, 0), (5, 7, size + 1, 2 * size + 1, 0), (5, 7, 2 * size + 3, 3 * size + 3, 0)]
+    short = benchmark.filter("item_id = 8")
+    assert {r.doc_id for r in decontamination.drop_contaminated(stored(rows), short).collect()} == {2, 3, 4, 5}
+
+
 def test_page_text_leaves_out_what_is_not_the_article():
     page = page_text.Page(
         "<head><title>t</title></head><header>Site</header><nav>menu</nav><div class='ad'>buy</div><article><h1>A &amp; b</h1><p><b>One\n two<br>three"
