@@ -21,6 +21,7 @@ from marquee.plans import report
 from marquee.schemas import INGEST_COLUMNS
 from marquee.sources.deliveries import (
     RATINGS_PREFIX,
+    business_date,
     latest_only,
     line_text,
     lines_of_files,
