@@ -1,10 +1,12 @@
-"""Jobs over a folder with one parquet dataset per table: documents, labels, pages, benchmark.
+"""Jobs over a folder with one parquet dataset per table: documents, labels, pages, benchmark, embeddings.
 
 Each takes the session and the folder and returns a DataFrame over whole tables.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from marquee.llm import (
     near_copies,
     page_text,
     quality,
+    quality_rules,
     repeated_bytes,
     repeated_lines,
     repeated_passages,
+    token_alignment,
     toxicity,
+    whitening,
 )
 from marquee.llm.labelled import fold
 
@@ -83,3 +88,21 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, weights).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the main components of all, scaled to variance 1."""
+    return whitening.whitened(_table(spark, folder, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies match in every document; their files lie in TOKENIZER_DIR by default."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    models = token_alignment.Tokenizers(f"{tokenizer_folder}/byte_bpe_50k.json", f"{tokenizer_folder}/piece_bpe_32k.model")
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"), models)
+
+
+def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict of the weighed quality rules on every document, with the statistics behind it."""
+    judged = quality_rules.judge(_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *quality_rules.STATISTICS[:5], "base_failed", "kept", "quality")
