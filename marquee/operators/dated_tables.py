@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
-from typing import Iterable
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,19 +72,26 @@ def session_setting(spark: SparkSession, key: str, value: str):
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, run_instant, fmt: str = DEFAULT_FORMAT) -> None:
     """Stamp ``df`` with the run date and replace everything ``table`` held, all days included.
 
-    The rows are computed and written to the shared work folder before the table is
-    touched, so a failing input leaves the stored days as they were. The writer is
-    pinned to static overwrite, so a session set to dynamic partition overwrite
-    cannot keep older days alive.
+    The new day is written before the other days are dropped, so a run that stops at any
+    point loses no stored day that its rows have not replaced. A table with other columns
+    is replaced as a whole, once the new rows are computed and stored in the work folder.
     """
-    (
-        materialize(stamp_load_date(df, run_instant))
-        .write.mode("overwrite")
-        .format(fmt)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*INGEST_COLUMNS)
-        .saveAsTable(table)
-    )
+    stamped = stamp_load_date(df, run_instant)
+    if table_exists(spark, table) and sorted(spark.table(table).dtypes) != sorted(stamped.dtypes):
+        writer = materialize(stamped).write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
+        writer.partitionBy(*INGEST_COLUMNS).saveAsTable(table)
+        return
+    replace_day(spark, df, table, run_instant, fmt)
+    kept = dict(zip(INGEST_COLUMNS, ingest_parts(run_instant)))
+    drop_partitions(spark, table, lambda partition: partition != kept)
+
+
+def drop_partitions(spark: SparkSession, table: str, unwanted: Callable[[dict[str, str]], bool]) -> None:
+    """Drop the partitions of ``table`` whose column values (as text) are ``unwanted``."""
+    found = [dict(part.split("=", 1) for part in r.partition.split("/")) for r in spark.sql(f"SHOW PARTITIONS {_quoted(table)}").collect()]
+    specs = [", ".join(f"{name} = {sql_text(value)}" for name, value in p.items()) for p in found if unwanted(p)]
+    if specs:
+        spark.sql(f"ALTER TABLE {_quoted(table)} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.dated_tables import overwrite_table, read_day, replace_day
 from marquee.operators.distribution import materialize
+from marquee.operators.publication import publish
 from marquee.plans import report
 from marquee.schemas import INGEST_COLUMNS
 from marquee.sources.tsv import read_extract
@@ -34,56 +35,6 @@ def daily_refresh(spark: SparkSession, path: str, extract: str, table: str, run_
     return spark.table(table)
 
 
-def full_refresh_titles(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Full refresh of the titles extract."""
-    return full_refresh(spark, path, "titles", table, run_instant)
-
-
-def full_refresh_ratings(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Full refresh of the ratings extract."""
-    return full_refresh(spark, path, "ratings", table, run_instant)
-
-
-def full_refresh_credits(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Full refresh of the credits extract."""
-    return full_refresh(spark, path, "credits", table, run_instant)
-
-
-def full_refresh_aliases(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Full refresh of the alternate-titles extract."""
-    return full_refresh(spark, path, "aliases", table, run_instant)
-
-
-def full_refresh_people(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Full refresh of the people extract."""
-    return full_refresh(spark, path, "people", table, run_instant)
-
-
-def daily_refresh_titles(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Daily refresh of the titles extract."""
-    return daily_refresh(spark, path, "titles", table, run_instant)
-
-
-def daily_refresh_ratings(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Daily refresh of the ratings extract."""
-    return daily_refresh(spark, path, "ratings", table, run_instant)
-
-
-def daily_refresh_credits(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Daily refresh of the credits extract."""
-    return daily_refresh(spark, path, "credits", table, run_instant)
-
-
-def daily_refresh_aliases(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Daily refresh of the alternate-titles extract."""
-    return daily_refresh(spark, path, "aliases", table, run_instant)
-
-
-def daily_refresh_people(spark: SparkSession, path: str, table: str, run_instant) -> DataFrame:
-    """Daily refresh of the people extract."""
-    return daily_refresh(spark, path, "people", table, run_instant)
-
-
 def stored_counts(spark: SparkSession, tables: dict[str, str], label: str) -> DataFrame:
     """Rows read back per stored table and load day: ``label``, row_count and the ingest columns."""
     parts = [
@@ -109,26 +60,33 @@ def publish_report(
     k: int = report.TOP_K,
     title_type: str = report.MOVIE,
     join_partitions: int | None = None,
+    keep_days: bool = False,
 ) -> DataFrame:
     """Store the top titles, their credits and their aliases under one run date.
 
     The top titles are computed once and written to the checkpoint folder, so
-    all three tables use the same ranking. Each write replaces its table
-    entirely, so rerunning after a stop between writes repairs all three.
+    all three tables use the same ranking. They become current in one step: a run
+    that fails changes none of them (see ``marquee.operators.publication``).
+    With ``keep_days`` the tables keep the reports of other run dates.
     ``tables`` maps each report name (``top_titles``, ``top_title_credits``,
     ``top_title_aliases``) to a table name. Returns the rows read back per table.
     """
     top = materialize(report.top_titles(titles, ratings, k=k, title_type=title_type, join_partitions=join_partitions))
-    outputs = {
-        "top_titles": top,
-        "top_title_credits": report.top_title_credits(top, credits, people),
-        "top_title_aliases": report.top_title_aliases(top, aliases),
-    }
-    for name in REPORTS:
-        overwrite_table(spark, outputs[name], tables[name], run_instant)
+    publish(spark, {tables[name]: rows for name, rows in report_outputs(top, credits, people, aliases).items()},
+            report_log(tables), run_instant, keep_days)
     return stored_counts(spark, {name: tables[name] for name in REPORTS}, "report")
 
 
+def report_outputs(top: DataFrame, credits: DataFrame, people: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each report table, given the stored top titles."""
+    return dict(zip(REPORTS, (top, report.top_title_credits(top, credits, people), report.top_title_aliases(top, aliases)), strict=True))
+
+
+def report_log(tables: dict[str, str]) -> str:
+    """The log table that the report tables share."""
+    return f"{tables['top_titles']}_log"
+
+
 @dataclass(frozen=True)
 class ReportParameters:
     """Parameters of a report run, as read from the job settings."""
