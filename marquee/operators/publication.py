@@ -60,3 +60,9 @@ def publish(spark: SparkSession, outputs: Mapping[str, DataFrame], log: str, run
     kept = {v for v, _ in current} | {v.version for e in entries[:1] for v in e.versions}
     for table in outputs:
         drop_partitions(spark, f"{table}_versions", lambda partition: partition[VERSION] not in kept)
+
+
+def run_dates(spark: SparkSession, log: str) -> DataFrame:
+    """The run dates whose rows are current, one per row."""
+    newest = spark.table(log).agg(F.max_by("versions", "number").alias("versions"))
+    return newest.select(F.explode("versions.run_date").alias("run_date")).select(F.to_date("run_date").alias("run_date"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.columns import within_tolerance
 from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, sql_text, table_exists
+from marquee.operators.profiles import same_names
 from marquee.operators.ranking import MEAN, RANK, SCORE, top_k_per_group, with_group_mean, with_score
 from marquee.schemas import INGEST_COLUMNS, TITLE_BASICS
 from marquee.sources.deliveries import (
@@ -102,6 +103,11 @@ def loadable_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_well_formed_ratings(lines: DataFrame) -> DataFrame:
+    """Well-formed ratings rows of every delivery; a malformed line gives no row, whatever columns are read."""
+    return loadable_ratings(lines).drop("line_no")
+
+
 def validate_delivery_files(lines: DataFrame) -> DataFrame:
     """Per delivery: kind, header check, data lines and malformed data lines."""
     rows = with_fields(distinct_lines(lines)).withColumn("kind", file_kind())
@@ -316,14 +322,26 @@ def top_titles_per_load_day(lines: DataFrame, titles: DataFrame, title_type: str
     return top_k_per_group(scored, ["business_date"], k).select("business_date", "tconst", MEAN, SCORE, RANK)
 
 
-def title_changes_from_deliveries(lines: DataFrame, titles: DataFrame) -> DataFrame:
-    """Each delivered title against the title extract: 'new', 'changed' (with the columns) or 'same'."""
+def newest_delivered_titles(lines: DataFrame) -> DataFrame:
+    """The delivered row of each title that counts, as ``tconst`` and a struct ``_d`` with its day and other columns."""
     rows = parse_basics(latest_only(lines.filter(F.col("file_name").startswith(BASICS_PREFIX))),
                         keep=("file_name", "delivered_at", "line_no"))
     rows = rows.withColumn("business_date", business_date()).filter(F.col("tconst").isNotNull())
     others = [c for c in BASICS_COLUMNS if c != "tconst"]
     order = F.struct("business_date", "line_no", "delivered_at", "file_name")
-    best = rows.groupBy("tconst").agg(F.max_by(F.struct("business_date", *others), order).alias("_d"))
+    return rows.groupBy("tconst").agg(F.max_by(F.struct("business_date", *others), order).alias("_d"))
+
+
+def reregistered_titles(lines: DataFrame, titles: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Delivered titles with an unknown id, and the catalogue titles that share a name with them."""
+    new = newest_delivered_titles(lines).join(titles.select("tconst"), "tconst", "left_anti").select("tconst", "_d.*")
+    return same_names(new, titles, aliases)
+
+
+def title_changes_from_deliveries(lines: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each delivered title against the title extract: 'new', 'changed' (with the columns) or 'same'."""
+    best = newest_delivered_titles(lines)
+    others = [c for c in BASICS_COLUMNS if c != "tconst"]
     known = titles.select("tconst", *[F.col(c).alias(f"_old_{c}") for c in others], F.lit(True).alias("_known"))
     joined = best.join(known, "tconst", "left")
     differs = F.filter(
@@ -675,3 +693,35 @@ rated AS (
 )
 SELECT tconst, averageRating, numVotes, averageNumberOfVotes, score, scoreRank FROM ranked WHERE scoreRank <= 20
 """
+
+READ_WELL_FORMED_RATINGS_SQL = _RATINGS_ROWS_SQL + f"""
+SELECT file_name, delivered_at, tconst, averageRating, numVotes FROM r
+WHERE (file_name, delivered_at, line_no) NOT IN (SELECT (file_name, delivered_at, line_no) FROM ({QUARANTINE_MALFORMED_LINES_SQL}))
+"""
+
+# All pairs of a new title and a catalogue title with a common name.
+REREGISTERED_TITLES_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT file_name, delivered_at, line_no, list_transform(string_split(regexp_replace(line, '\r$', ''), chr(9)), lambda x: CASE WHEN x NOT IN ('\N', '') THEN x END) AS v
+  FROM delivery_lines WHERE file_name LIKE 'title.basics.%' AND line_no > 1 AND regexp_replace(line, '\r$', '') <> ''
+    AND (file_name, delivered_at) IN (SELECT (file_name, max(delivered_at)) FROM delivery_lines GROUP BY file_name)
+), new AS (
+  SELECT v[1] AS tconst, v[2] AS titleType, v[3] AS primaryTitle, v[4] AS originalTitle, v[6] AS startYear FROM f
+  WHERE v[1] IS NOT NULL AND v[1] NOT IN (SELECT tconst FROM title_basics)
+  QUALIFY row_number() OVER (PARTITION BY v[1] ORDER BY regexp_extract(file_name, '\.([0-9-]{10})\.', 1) DESC, line_no DESC, delivered_at DESC, file_name DESC) = 1
+), names AS (
+  SELECT tconst, primaryTitle AS name, false AS known FROM new UNION ALL SELECT tconst, originalTitle, false FROM new
+  UNION ALL SELECT tconst, primaryTitle, true FROM title_basics UNION ALL SELECT tconst, originalTitle, true FROM title_basics
+  UNION ALL SELECT titleId, title, true FROM title_akas
+), clean AS (
+  SELECT DISTINCT tconst, known, trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS name FROM names WHERE trim(regexp_replace(name, '\s+', ' ', 'g')) <> ''
+), pairs AS (
+  SELECT DISTINCT a.tconst AS new_tconst, b.tconst FROM clean a JOIN clean b ON a.name = b.name AND NOT a.known AND b.known
+), ordered AS (
+  SELECT new_tconst, k.tconst, row_number() OVER (PARTITION BY new_tconst ORDER BY n.titleType IS NOT DISTINCT FROM k.titleType DESC,
+           abs(TRY_CAST(n.startYear AS INTEGER) - TRY_CAST(k.startYear AS INTEGER)) NULLS LAST, k.tconst) AS place
+  FROM pairs p JOIN new n ON n.tconst = p.new_tconst JOIN title_basics k ON k.tconst = p.tconst
+)
+SELECT n.tconst AS new_tconst, count(o.tconst) AS candidates, max(o.tconst) FILTER (WHERE place = 1) AS best_tconst
+FROM new n LEFT JOIN ordered o ON o.new_tconst = n.tconst GROUP BY n.tconst
+"""

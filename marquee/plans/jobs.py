@@ -326,3 +326,31 @@ def missing_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.plans import deliveries
 
     return deliveries.missing_delivery_days(_lines(spark, folder))
+
+
+def read_well_formed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered ratings rows without the malformed ones."""
+    from marquee.plans import deliveries
+
+    return deliveries.read_well_formed_ratings(_lines(spark, folder))
+
+
+def reregistered_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered titles that look new, and catalogue titles of the same name."""
+    from marquee.plans import deliveries
+
+    return deliveries.reregistered_titles(_lines(spark, folder), *_tables(spark, folder, "title_basics", "title_akas"))
+
+
+def people_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One career profile per person."""
+    from marquee.operators.profiles import career_summaries
+
+    return career_summaries(*_tables(spark, folder, "name_basics", "title_principals", "title_basics", "title_ratings"))
+
+
+def recurring_collaborators(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of people credited together on two or more titles."""
+    from marquee.operators import profiles
+
+    return profiles.recurring_collaborators(*_tables(spark, folder, "title_principals"))
