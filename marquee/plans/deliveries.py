@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.columns import within_tolerance
 from marquee.operators.dated_tables import quoted_table, replace_table, session_setting, sql_text, table_exists
+from marquee.operators.distribution import materialize
 from marquee.operators.profiles import same_names
 from marquee.operators.ranking import MEAN, RANK, SCORE, top_k_per_group, with_group_mean, with_score
 from marquee.schemas import INGEST_COLUMNS, TITLE_BASICS
@@ -202,9 +203,8 @@ def apply_deliveries(spark: SparkSession, rows: DataFrame, table: str, fmt: str
     the same deliveries again changes nothing.
     """
     parts = [*INGEST_COLUMNS, "source_file"]
-    # One delivery file per task: each (day, file) part is written as one file,
-    # and no part is bigger than the delivery it came from.
-    ordered = rows.select(*RATINGS_COLUMNS, *parts).repartition(*parts)
+    # Rows of a part go to one task where they are few; a large delivery is split.
+    ordered = rows.select(*RATINGS_COLUMNS, *parts).hint("rebalance", *parts)
     if not table_exists(spark, table):
         ordered.write.format(fmt).partitionBy(*parts).saveAsTable(table)
         return
@@ -212,6 +212,28 @@ def apply_deliveries(spark: SparkSession, rows: DataFrame, table: str, fmt: str
         ordered.write.insertInto(table, overwrite=True)
 
 
+def _applied(table: str) -> str:
+    return f"{table}_applied"
+
+
+def not_superseded(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """``lines`` without the deliveries that are older than one of the same file applied to ``table`` before.
+
+    The instants come from a table beside it with one row for each applied delivery, so
+    that also a delivery without rows counts. The newest one itself may be applied again.
+    """
+    if not table_exists(spark, _applied(table)):
+        return lines
+    newest = spark.table(_applied(table)).groupBy("file_name").agg(F.max("delivered_at").alias("_newest"))
+    known = lines.select(*DELIVERY_KEY).distinct().join(newest, "file_name")
+    return lines.join(materialize(known.filter("delivered_at < _newest").select(*DELIVERY_KEY)), list(DELIVERY_KEY), "left_anti")
+
+
+def record_applied(lines: DataFrame, table: str) -> None:
+    """Note the newest delivery of each file in ``lines`` as applied to ``table``; call it once its rows are written."""
+    lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at")).coalesce(1).write.mode("append").saveAsTable(_applied(table))
+
+
 def read_replayed(spark: SparkSession, table: str) -> DataFrame:
     """A replayed ratings table with its columns in report order."""
     return spark.table(table).select(*REPLAY_COLUMNS)
@@ -219,12 +241,43 @@ def read_replayed(spark: SparkSession, table: str) -> DataFrame:
 
 def replay_ratings_deliveries(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Load every ratings delivery into ``table`` as its business day; a redelivery replaces
-    the earlier rows of its file, also when it holds none. Returns the table read back."""
+    the earlier rows of its file, also when it holds none. Returns the table read back.
+
+    Deliveries may come in any order and over several calls: an older one never replaces a
+    newer one, and applying the same ones again changes nothing."""
+    lines = not_superseded(spark, lines.filter(F.col("file_name").startswith(RATINGS_PREFIX)), table)
     clear_withdrawn_files(spark, lines, table)
     apply_deliveries(spark, replay_rows(lines), table)
+    record_applied(lines, table)
     return read_replayed(spark, table)
 
 
+def split_ratings_lines(spark: SparkSession, lines: DataFrame, loaded_table: str, quarantine_table: str) -> DataFrame:
+    """Store well-formed ratings rows in one table and malformed lines in another, replacing both.
+
+    Every data line is judged once, so none is in both. Returns the quarantine read back."""
+    classified = materialize(classify_ratings_lines(lines))
+    good, bad = classified.filter("reason IS NULL"), classified.filter("reason IS NOT NULL")
+    replace_table(spark, good.select("file_name", "delivered_at", "line_no", *RATINGS_COLUMNS), loaded_table)
+    replace_table(spark, bad.select("file_name", "delivered_at", "line_no", "line", "reason"), quarantine_table)
+    return spark.table(quarantine_table)
+
+
+def archive_lines(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Add every line of the files that ``table`` does not hold yet, and the number of the run; returns the table.
+
+    Each run writes its own partition and counts as done once that is complete, so a
+    failed run leaves no file in part. A run without new files adds nothing."""
+    run = 1
+    if table_exists(spark, table):
+        stored = spark.table(table)
+        lines = lines.join(stored.select(*DELIVERY_KEY).distinct(), list(DELIVERY_KEY), "left_anti")
+        run = (stored.agg(F.max("run")).first()[0] or 0) + 1
+    added = materialize(lines.withColumn("run", F.lit(run)))
+    added.write.mode("append").partitionBy("run").saveAsTable(table)
+    return spark.table(table)
+
+
 def merge_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Current ratings updated by key: delivered values win (even NULL), new keys are added.
 
@@ -234,6 +287,7 @@ def merge_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
         "tconst",
         F.col("averageRating").cast("decimal(38,18)").alias("_cur_rating"),
         F.col("numVotes").alias("_cur_votes"),
+        (F.col("source") if "source" in current.columns else F.lit("extract")).alias("_cur_source"),
     )
     new = delivered.select(
         "tconst",
@@ -247,7 +301,7 @@ def merge_ratings(current: DataFrame, delivered: DataFrame) -> DataFrame:
         "tconst",
         F.when(hit, F.col("_new_rating")).otherwise(F.col("_cur_rating")).alias("averageRating"),
         F.when(hit, F.col("_new_votes")).otherwise(F.col("_cur_votes")).alias("numVotes"),
-        F.when(hit, F.lit("delivery")).otherwise(F.lit("extract")).alias("source"),
+        F.when(hit, F.lit("delivery")).otherwise(F.col("_cur_source")).alias("source"),
     )
 
 

@@ -18,11 +18,12 @@ type is NULL while the row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.columns import PLAIN_DECIMAL
+from marquee.operators.distribution import materialize
 from marquee.schemas import TITLE_BASICS, TITLE_RATINGS
 
 RATINGS_PREFIX = "title.ratings."
@@ -136,31 +137,35 @@ def arrival_folder(delivered_at) -> str:
     return delivered_at.strftime("%Y%m%dT%H%M%S%f")
 
 
-def read_landed_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """Lines of every delivery landed below ``root``, numbered from 1 within their file.
+LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}  # a carriage return stays part of its line
 
-    Each file is read whole (deliveries are daily shards, far below the 2 GB
-    value limit) so that line numbers follow the file. The arrival instant comes
-    from the landing folder name; files outside that layout get NULL.
-    """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(root, wholetext=True)
-    return lines_of_files(files.select("value", F.col("_metadata.file_path").alias("path")))
+
+def landed_text(reader, root: str) -> DataFrame:
+    """(value, path, block) of every line below ``root``, by a batch or a stream reader."""
+    lines = reader.options(**LINE_OPTIONS).text(root)
+    return lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``value``, ``path``) into numbered lines."""
-    parts = F.split("value", "\n", -1)
-    ends_open = F.element_at(parts, -1) == ""
+def number_lines(text: DataFrame) -> DataFrame:
+    """Delivery lines, numbered from 1 within their file, from ``landed_text`` rows.
+
+    A file may be read in several blocks by different tasks. Rows of a block are numbered
+    in reading order, and the lines of a file's earlier blocks are added. The arrival
+    instant comes from the landing folder name; files outside that layout get NULL.
+    """
+    rows = materialize(text.withColumn("_order", F.monotonically_increasing_id()))
+    blocks = rows.groupBy("path", "block").agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_count"))
+    before = F.sum("_count").over(Window.partitionBy("path").orderBy("block")) - F.col("_count")
+    placed = rows.join(materialize(blocks.withColumn("_before", before)), ["path", "block"])
     stamp = F.regexp_extract("path", r"/([0-9]{8}T[0-9]{12})/[^/]*$", 1)
-    exploded = files.select(
+    return placed.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit(ARRIVAL_FORMAT))).alias("delivered_at"),
-        F.posexplode(parts).alias("_pos", "line"),
-        (F.size(parts) - F.when(ends_open, 1).otherwise(0)).alias("_count"),
-    )
-    return exploded.filter(F.col("_pos") < F.col("_count")).select(
-        "file_name", "delivered_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+        (F.col("_before") + F.col("_order") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
     )
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every delivery landed below ``root``, numbered from 1 within their file."""
+    return number_lines(landed_text(spark.read, root))

@@ -2,7 +2,7 @@
 
 The landing folder (``<root>/<arrival instant>/<file_name>``, see
 ``marquee.sources.deliveries``) is read as a file stream, oldest file first,
-one row per file. Every micro-batch is applied with ``foreachBatch`` through
+one row per line. Every micro-batch is applied with ``foreachBatch`` through
 writes that are idempotent per batch (dynamic partition overwrite keyed by
 day and file, or by batch id), so the checkpoint's exactly-once file tracking
 plus a re-run of an interrupted batch never applies a file twice or skips one.
@@ -22,21 +22,21 @@ from marquee.schemas import INGEST_COLUMNS
 from marquee.sources.deliveries import (
     RATINGS_PREFIX,
     business_date,
+    landed_text,
     latest_only,
     line_text,
-    lines_of_files,
+    number_lines,
 )
 
 _DYNAMIC = "spark.sql.sources.partitionOverwriteMode"
 
 
 def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing below ``root`` as a stream of (value, path) rows, oldest first."""
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    """Lines of files landing below ``root`` as a stream (see ``landed_text``), oldest file first."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.text(root, wholetext=True)
-    return files.select("value", F.col("_metadata.file_path").alias("path"))
+    return landed_text(reader, root)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
@@ -65,14 +65,11 @@ class RatingsIngest:
     def __init__(self, table: str):
         self.table = table
 
-    def apply(self, spark: SparkSession, lines: DataFrame) -> DataFrame:
-        rows = materialize(batch.replay_rows(lines))
-        batch.clear_withdrawn_files(spark, lines, self.table)
-        batch.apply_deliveries(spark, rows, self.table)
-        return rows
+    def apply(self, spark: SparkSession, lines: DataFrame) -> None:
+        batch.replay_ratings_deliveries(spark, materialize(lines), self.table)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        self.apply(files.sparkSession, lines_of_files(files))
+        self.apply(files.sparkSession, number_lines(files))
 
 
 def start_ratings_ingest(spark, root, table, checkpoint, available_now=True, max_files_per_trigger=None):
@@ -105,6 +102,7 @@ class LatestRatings:
         )
 
     def apply(self, spark: SparkSession, lines: DataFrame) -> None:
+        lines = materialize(batch.not_superseded(spark, lines.filter(F.col("file_name").startswith(RATINGS_PREFIX)), self.rows_table))
         rows = materialize(self._rows(lines))
         files = latest_only(lines.filter(F.col("file_name").startswith(RATINGS_PREFIX))).select(
             F.col("file_name").alias("source_file")).distinct()
@@ -124,6 +122,7 @@ class LatestRatings:
             .select("tconst", "_w.averageRating", "_w.numVotes", F.col("_w._day").alias("business_date"))
         )
         self._merge(spark, touched, winners)
+        batch.record_applied(lines, self.rows_table)
 
     def _merge(self, spark: SparkSession, touched: DataFrame, winners: DataFrame) -> None:
         """Replace the touched titles' rows, rewriting only the business days they leave or enter.
@@ -152,7 +151,7 @@ class LatestRatings:
         _overwrite_partitions(spark, rewritten, self.latest_table, ["business_date"], cluster=True)
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        self.apply(files.sparkSession, lines_of_files(files))
+        self.apply(files.sparkSession, number_lines(files))
 
 
 def start_latest_ratings(spark, root, rows_table, latest_table, checkpoint, available_now=True,
@@ -201,7 +200,7 @@ class Quarantine:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
-        classified = materialize(batch.classify_ratings_lines(lines_of_files(files)).withColumn(
+        classified = materialize(batch.classify_ratings_lines(number_lines(files)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")))
         good = classified.filter(F.col("reason").isNull()).select(
             "file_name", "delivered_at", "line_no", "tconst", "averageRating", "numVotes", "batch_id")
@@ -218,46 +217,42 @@ def start_quarantine(spark, root, loaded_table, quarantine_table, checkpoint, av
     return _start(landed_files(spark, root, max_files_per_trigger), handler, checkpoint, available_now, None)
 
 
-def file_counts(files: DataFrame, close_after_days: int = 4) -> DataFrame:
+def file_counts(lines: DataFrame, close_after_days: int = 4) -> DataFrame:
     """Per landed file: business day, data lines and whether it landed before its day closed."""
-    lines = F.split("value", "\n", -1)
-    non_blank = F.size(F.filter(lines, lambda x: line_text(x) != ""))
-    named = files.select(
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.regexp_extract("path", r"/([0-9]{8}T[0-9]{12})/[^/]*$", 1).alias("_stamp"),
-        (non_blank - 1).cast("bigint").alias("data_lines"),
-    )
-    named = named.withColumn("business_date", business_date()).withColumn(
-        "delivered_at", F.to_timestamp_ntz("_stamp", F.lit("yyyyMMdd'T'HHmmssSSSSSS")))
+    counted = lines.groupBy("file_name", "delivered_at").agg((F.count(F.when(line_text() != "", 1)) - 1).alias("data_lines"))
+    named = counted.withColumn("business_date", business_date())
     closes = F.to_timestamp_ntz(F.col("business_date")) + F.make_dt_interval(days=F.lit(close_after_days))
     return named.withColumn("on_time", F.col("delivered_at") < closes)
 
 
 class DailyCounts:
-    """Writes the running per-day totals of each batch over the stored rows of those days."""
+    """Counts each batch's files once and writes the totals of the days they belong to.
 
-    def __init__(self, table: str):
-        self.table = table
+    The counts of every file are kept in ``files_table``, partitioned by batch and
+    overwritten when a batch runs again.
+    """
 
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(totals.sparkSession, totals, self.table, ["business_date"])
+    def __init__(self, files_table: str, table: str, close_after_days: int):
+        self.files_table = files_table
+        self.table = table
+        self.close_after_days = close_after_days
+
+    def __call__(self, text: DataFrame, batch_id: int) -> None:
+        spark = text.sparkSession
+        counts = materialize(file_counts(number_lines(text), self.close_after_days).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        _overwrite_partitions(spark, counts, self.files_table, ["batch_id"])
+        touched = spark.table(self.files_table).join(counts.select("business_date").distinct(), "business_date", "left_semi")
+        totals = touched.groupBy("business_date").agg(
+            F.count(F.when(F.col("on_time"), 1)).alias("files"),
+            F.coalesce(F.sum(F.when(F.col("on_time"), F.col("data_lines"))), F.lit(0)).cast("bigint").alias("data_lines"),
+            F.count(F.when(~F.col("on_time"), 1)).alias("late_dropped"),
+        )
+        _overwrite_partitions(spark, totals.select("files", "data_lines", "late_dropped", "business_date"), self.table, ["business_date"])
 
 
 def start_daily_line_counts(spark, root, table, checkpoint, close_after_days=4, available_now=True,
                             max_files_per_trigger=None):
     """Per business day, delivered files and data lines, counting only deliveries that land
-    before the day closes ``close_after_days`` days after it; later ones count as dropped.
-
-    A running aggregate in update mode: each batch emits the new totals of the
-    days it touched, which replace those days' rows.
-    """
-    counted = file_counts(landed_files(spark, root, max_files_per_trigger), close_after_days)
-    totals = counted.groupBy("business_date").agg(
-        F.count(F.when(F.col("on_time"), 1)).alias("files"),
-        F.coalesce(F.sum(F.when(F.col("on_time"), F.col("data_lines"))), F.lit(0)).cast("bigint").alias("data_lines"),
-        F.count(F.when(~F.col("on_time"), 1)).alias("late_dropped"),
-    ).select("files", "data_lines", "late_dropped", "business_date")
-    writer = (totals.writeStream.outputMode("update").foreachBatch(DailyCounts(table))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    before the day closes ``close_after_days`` days after it; later ones count as dropped."""
+    handler = DailyCounts(f"{table}_files", table, close_after_days)
+    return _start(landed_files(spark, root, max_files_per_trigger), handler, checkpoint, available_now, None)

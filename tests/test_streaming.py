@@ -6,7 +6,8 @@ import datetime as dt
 
 from marquee.catalog import fresh_database
 from marquee.sources import deliveries as landed
-from marquee.streaming.deliveries import LatestRatings, Quarantine, RatingsIngest
+from marquee.operators.dated_tables import session_setting
+from marquee.streaming.deliveries import LatestRatings, Quarantine, RatingsIngest, start_daily_line_counts
 
 T0 = dt.datetime(2024, 1, 2, 5, 0, 0)
 HEADER = "tconst\taverageRating\tnumVotes"
@@ -47,11 +48,47 @@ def test_ingest_and_quarantine_are_idempotent_per_batch(spark):
     ingest.apply(spark, lines)
     ingest.apply(spark, lines)
     assert spark.table(f"{db}.ratings").count() == 2
-    files = spark.createDataFrame(
-        [("\n".join(line for _, _, _, line in _delivery(A, T0, "tt1\t5.0\t10", "tt2\t5,0\t10")) + "\n",
-          f"file:/landing/{landed.arrival_folder(T0)}/{A}")], "value STRING, path STRING")
+    path = f"file:/landing/{landed.arrival_folder(T0)}/{A}"
+    text = [(line, path, 0) for _, _, _, line in _delivery(A, T0, "tt1\t5.0\t10", "tt2\t5,0\t10")]
+    files = spark.createDataFrame(text, "value STRING, path STRING, block LONG").coalesce(1)
     quarantine = Quarantine(f"{db}.loaded", f"{db}.quarantine")
     quarantine(files, 0)
     quarantine(files, 0)
     assert [(r.line_no, r.reason) for r in spark.table(f"{db}.quarantine").collect()] == [(3, "bad_rating")]
     assert spark.table(f"{db}.loaded").count() == 1
+
+
+def test_older_deliveries_never_replace_newer_ones(spark):
+    # Made-up deliveries of one file: the newest arrives first, then an older one; the second file's newest one is empty.
+    db = fresh_database(spark, "stream_test")
+    later = T0 + dt.timedelta(days=2)
+    arrivals = [_delivery(A, later, "tt1\t5.0\t99") + _delivery(B, later), _delivery(A, T0, "tt1\t5.0\t1") + _delivery(B, T0, "tt2\t5.0\t1")]
+    for handler in (RatingsIngest(f"{db}.ratings"), LatestRatings(f"{db}.rows", f"{db}.latest")):
+        for lines in (*arrivals, arrivals[0]):
+            handler.apply(spark, _lines(spark, lines))
+    for table in ("ratings", "latest"):
+        assert [(r.tconst, r.numVotes) for r in spark.table(f"{db}.{table}").collect()] == [("tt1", 99)]
+
+
+def test_daily_counts_stream_runs(spark, tmp_path):
+    # Made-up files: one on time, one redelivered in time, one too late.
+    for name, at, lines in ((A, T0, 3), (A, T0 + dt.timedelta(hours=5), 4), (B, T0 + dt.timedelta(days=9), 5)):
+        folder = tmp_path / "landing" / landed.arrival_folder(at)
+        folder.mkdir(parents=True)
+        (folder / name).write_text(HEADER + "\n" + "tt1\t5.0\t1\n" * lines + "\r\n\n")
+    table = f"{fresh_database(spark, 'stream_test')}.daily"
+    for _ in range(2):
+        start_daily_line_counts(spark, str(tmp_path / "landing"), table, str(tmp_path / "progress"), max_files_per_trigger=1).awaitTermination()
+    assert {(str(r.business_date), r.files, r.data_lines, r.late_dropped) for r in spark.table(table).collect()} == {("2024-01-01", 2, 7, 0), ("2024-01-02", 0, 0, 1)}
+
+
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    folder = tmp_path / landed.arrival_folder(T0)
+    folder.mkdir()
+    lines = [f"line {k}" + "\r" * (k % 3 == 0) + "x" * (k % 50) for k in range(5000)] + ["", "last"]
+    (folder / A).write_bytes("\n".join(lines).encode())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "9000"):
+        text = landed.landed_text(spark.read, str(tmp_path))
+        assert text.select("block").distinct().count() > 5
+        found = landed.read_landed_lines(spark, str(tmp_path)).collect()
+    assert {r.line_no: r.line for r in found} == dict(enumerate(lines, 1)) and {r.delivered_at for r in found} == {T0}
