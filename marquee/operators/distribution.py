@@ -3,20 +3,54 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import checkpoint_root
 
-def materialize(df: DataFrame) -> DataFrame:
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+# Folders of the working tables to delete, for each block of working_tables that is open.
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes within this block when it ends.
+
+    Only tables written with ``keep=True`` may be read afterwards.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        context = spark.sparkContext
+        for folder in _open_blocks.pop():
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 
     Later uses read the written rows instead of recomputing them, a lost executor
     cannot take them away, and Spark knows their size in bytes when it picks a join.
+    The shuffle files of the computation are removed once the rows are written.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    if _open_blocks and not keep:
+        _open_blocks[-1].append(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hash_partitioned(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
