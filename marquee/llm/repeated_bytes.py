@@ -10,7 +10,7 @@ into groups of strings that begin at nearly the same distance from the half, and
 the core that all strings of the group hold. The strings around repeated cores are few; they
 are ranked one by one, as pairs of half ranks.
 
-Ranks are 64-bit hashes, so a string is compared by 128 bits.
+Ranks are 64-bit hashes, so a string is compared by 128 bits. Texts may have up to 2**28 bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.hashing import RangeHasher, mix, slices
 from marquee.llm.rows import ROW, numbered
-from marquee.operators.distribution import materialize
+from marquee.operators.distribution import materialize, working_tables
 
 LENGTH = 200
 HALF = LENGTH // 2
@@ -137,9 +137,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .withColumn("all", F.sum("count").over(same_half))
         .withColumn("single", F.count(F.when(F.col("count") == 1, 1)).over(same_half))
     )
-    kinds = materialize(kinds.filter("all > 1").select("whole", "count", "single", "one"))
+    kinds = materialize(kinds.filter("all > 1").select("half", "whole", "count", "single", "one"))
     known = found.filter("half IS NULL").select(ROW, "begin", "end")
-    whole = found.join(kinds.filter("count > 1").select("whole"), "whole").select(ROW, "begin", "end")
+    whole = found.join(kinds.filter("count > 1").select("half", "whole"), ["half", "whole"]).select(ROW, "begin", "end")
     asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end", "middle")).alias("asked"))
     groups = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked")
     groups = materialize(groups.mapInArrow(_cores, f"{ROW} long, begin long, core long, bytes binary"))
@@ -178,6 +178,8 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     (the remaining bytes; a cut may fall inside a character). Strings never cross texts,
     both occurrences are removed, and a NULL text is empty. Other columns are ignored.
     """
-    ranges = repeated_ranges(docs).groupBy(ROW).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    joined = numbered(docs.select("doc_id", "text")).join(materialize(ranges).hint("merge"), ROW, "left").select("doc_id", "text", "ranges")
+    with working_tables(docs.sparkSession):
+        ranges = repeated_ranges(docs).groupBy(ROW).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+        ranges = materialize(ranges, keep=True)
+    joined = numbered(docs.select("doc_id", "text")).join(ranges.hint("merge"), ROW, "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
