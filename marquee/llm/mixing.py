@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import runs, slices
-from marquee.llm.rows import ROW, numbered
+from marquee.llm.rows import ROW, free_name, numbered
 from marquee.operators.distribution import materialize
 
 #: Weights of the sources in the order of their names, repeated.
@@ -31,7 +31,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 #: Times that a source may be taken at most.
 MOST_TIMES = 2
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 #: Documents of a source that are set aside for landing.
 LANDING_ROWS = 14
 
@@ -45,7 +45,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, data, offsets in slices(batch.column("text")):
             starts, _ = runs(~_SPACE[data], offsets)
             size[start : start + len(offsets) - 1] = np.diff(np.searchsorted(starts, offsets))
-        yield pa.RecordBatch.from_arrays([batch.column(c) for c in (ROW, "doc_id", "source")] + [pa.array(size)], [ROW, "doc_id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in (ROW, "doc_id", "source", "order")] + [pa.array(size)], [ROW, "doc_id", "source", "order", "size"])
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_times: float = MOST_TIMES) -> DataFrame:
@@ -118,18 +118,20 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     text has no words, a NULL source is a source of its own, last in order; a source
     without words has the target 0 and nothing of it is taken.
     """
-    sizes = materialize(numbered(docs.select("doc_id", "source", "text")).mapInArrow(_sizes, f"{ROW} long, doc_id long, source string, size long"))
+    # Documents are put in order and dealt to blocks by what they hold, so the mix does not depend on how files are split.
+    texts = numbered(docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("order")))
+    sizes = materialize(texts.mapInArrow(_sizes, f"{ROW} long, doc_id long, source string, order long, size long"))
     targets = materialize(source_targets(sizes, weights, share, most_times))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    joined = sizes.alias("s").join(F.broadcast(targets) if targets.count() <= 10_000 else targets, F.col("s.source").eqNullSafe(targets["source"]))
-    rows = joined.select(ROW, "doc_id", "s.source", "size", "source_size", "target", F.floor(times).alias("whole"), (times - F.floor(times)).alias("chance"))
-    open_rows = rows.filter("chance > 0").select(ROW, "source", "size", F.xxhash64("doc_id", "size").alias("order"), "chance")
+    joined = sizes.alias("s").join(targets, F.col("s.source").eqNullSafe(targets["source"]))
+    rows = joined.select(ROW, "doc_id", "s.source", "order", "size", "source_size", "target", F.floor(times).alias("whole"), (times - F.floor(times)).alias("chance"))
+    open_rows = rows.filter("chance > 0").select(ROW, "source", "size", "order", "chance")
     decided = []
     while True:
         counts = open_rows.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")).toDF("of", "blocks")
         counts = materialize(counts)
         blocks = open_rows.join(counts, F.col("source").eqNullSafe(F.col("of"))).withColumn("last", F.col("blocks") == 1)
-        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("order", ROW), F.col("blocks"))).drop("of", "blocks")
+        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("order"), F.col("blocks"))).drop("of", "blocks")
         flown = materialize(blocks.groupBy("source", "block").applyInPandas(_fly, f"{ROW} long, source string, size long, order long, chance double"))
         decided.append(flown.filter("chance = 1").select(ROW))
         open_rows = flown.filter("chance > 0 AND chance < 1")
@@ -146,6 +148,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The documents that the mix takes, with ``copies`` (1 or more): how often each is to be read."""
-    copies = mix(docs, weights, share).filter("copies > 0").select(ROW, F.col("copies").alias("_copies"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "copies"]
-    return numbered(docs).join(copies.hint("merge"), ROW).select(*kept, F.col("_copies").alias("copies"))
+    docs = docs.drop("copies")
+    row = free_name(docs)
+    copies = mix(docs, weights, share).filter("copies > 0").select(F.col(ROW).alias(row), "copies")
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(copies.hint("merge"), row).drop(row)

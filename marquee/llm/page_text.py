@@ -30,21 +30,32 @@ _LEFT_OUT = set("head title script style noscript template nav footer aside form
 _FLOW = set("p h1 h2 h3 h4 h5 h6 blockquote pre li ol ul dl dt dd table thead tbody tfoot tr td th figure figcaption".split())
 _BLOCK = _FLOW | set("html body div section article main header address details summary hr center".split()) | _LEFT_OUT
 _ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notices?|newsletter|subscribe|popup|modal|"
-    r"comments?|disqus|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|related)(?:$|[\s_-])",
-    re.IGNORECASE,
+_MARKS = set(
+    "ad ads advert adverts advertisement advertisements sponsor sponsored promo banner cookie cookies consent gdpr notice notices newsletter subscribe popup modal "
+    "comment comments disqus replies sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related".split()
 )
-_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
+_HEADERS = {"header", "masthead"}
+#: Parts of a class name that tell what is around an element or missing, not what it is.
+_ABOUT = set("no not without with has is show hide".split())
 #: A comment, a tag (closing mark, name, attributes) or a declaration; an unclosed one runs to the end.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: Quotes count only where a value begins.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements whose content is not markup.
 _RAW = {tag: re.compile(f"</{tag}[\\s/>]", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 #: Open elements that a new one of the same kind ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def _named(names: str, marks: set[str], whole: bool) -> bool:
+    """Whether a class or id is one of ``marks`` or, unless ``whole``, has one as a part (``menu-left``, not ``no-menu``)."""
+    for name in names.lower().split():
+        parts = set(re.split(r"[_-]+", name))
+        if name in marks or (not whole and parts & marks and not parts & _ABOUT):
+            return True
+    return False
+
+
 class _Element:
     __slots__ = ("tag", "left_out", "level", "digest", "blocks", "filled")
 
@@ -135,7 +146,7 @@ class Page:
             names = f"{own.get('class', '')} {own.get('id', '')}"
             left_out = (
                 "hidden" in own or own.get("role", "").lower() in _ROLES
-                or bool(_MARKED.search(names)) or (level == 0 and bool(_HEADER.search(names)))
+                or _named(names, _MARKS, tag == "article") or (level == 0 and _named(names, _HEADERS, False))
                 or "display:none" in own.get("style", "").replace(" ", "").lower()
             )
         if left_out and not above.left_out and tag not in _BLOCK:
@@ -151,14 +162,21 @@ class Page:
             self._end()
 
     def text(self, template: set[int] = frozenset()) -> str:
-        """The blocks of the articles, or else of the main part, or else of the page, less the template."""
+        """The blocks of the main part, or else of the articles, less the template.
+
+        Where these hold less than half of the text, as with a teaser in an article
+        element, it is the blocks of the whole page.
+        """
         gone: set[int] = set()
         for digest, begin, end in self.subtrees:
             if digest in template:
                 gone.update(range(begin, end))
         left = [b for k, b in enumerate(self.blocks) if k not in gone]
-        level = max((b[0] for b in self.blocks), default=0)
-        return "\n\n".join(text for at, text in left if at == level)
+        least = 1 if any(level == 1 for level, _ in left) else 2
+        inner = [text for level, text in left if level >= least]
+        if 2 * sum(map(len, inner)) < sum(len(text) for _, text in left):
+            inner = [text for _, text in left]
+        return "\n\n".join(inner)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,13 +115,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows:
     return fit_weights([np.frombuffer(r.slots, np.int32) for r in rows], np.array([r.label for r in rows], int))
 
 
-def score(docs: DataFrame, weights: np.ndarray, sharpness: float = 2.0) -> DataFrame:
-    """Add ``score`` (0 to 1, higher: label 1 likelier) to every row of ``docs``.
+def score(docs: DataFrame, weights: np.ndarray, sharpness: float = 2.0, name: str = "score") -> DataFrame:
+    """Add the column ``name``, a score (0 to 1, higher: label 1 likelier), to every row of ``docs``.
 
     A NULL or empty text has no indicators and gets the score of the bias. Columns of
     ``docs`` named like the result are replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
     weights = weights.astype(np.float32)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +131,6 @@ def score(docs: DataFrame, weights: np.ndarray, sharpness: float = 2.0) -> DataF
                 owner, slot = indicators(data, offsets)
                 margins[start : start + len(offsets) - 1] = np.bincount(owner, weights[slot], len(offsets) - 1)
             values = 1 / (1 + np.exp(-np.clip(sharpness * (margins + weights[-1]), -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(scores, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(scores, docs.withColumn(name, F.lit(0.0)).schema)

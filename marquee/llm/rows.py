@@ -18,9 +18,19 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not use, in whatever letter case."""
+    name, taken = ROW, {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose numbers are in ``dropped``, with the columns of ``docs``.
 
     The numbers grow with the documents, so they are merged with them, never broadcast.
     """
-    return numbered(docs).join(dropped.select(ROW).hint("merge"), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = free_name(docs)
+    gone = dropped.select(F.col(ROW).alias(row)).hint("merge")
+    return docs.withColumn(row, F.monotonically_increasing_id()).join(gone, row, "left_anti").drop(row)

@@ -62,6 +62,22 @@ def test_page_text_leaves_out_what_is_not_the_article():
     assert page.text() == "A & b\n\nOne two three\n\nFour"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article class="post no-sidebar"><p>Kept</p></article>', "Kept"),
+        ('<div class="layout with-sidebar"><p>Kept</p><div class="sidebar-left">Left out</div></div>', "Kept"),
+        ("<p title=don't>First</p><p title='a > b'>Second</p>", "First\n\nSecond"),
+        ("<main><h1>Head</h1><article><p>Some longer text</p></article></main>", "Head\n\nSome longer text"),
+        ("<div><p>All of the text of this page</p></div><article><p>Teaser</p></article>", "All of the text of this page\n\nTeaser"),
+        ('<article class="comment"><p>Left out</p></article><article><p>Kept</p></article>', "Kept"),
+        ("<article><p>" + "long " * 50_000 + "<!-- open", ("long " * 50_000).strip()),
+    ],
+)
+def test_page_text_on_ordinary_markup(html, text):
+    assert page_text.Page(html).text() == text
+
+
 def test_site_template_is_found_by_repetition(stored):
     # Made-up pages without any telling names.
     pages = [(k, f"http://h.org/{k}", f"<div><div>Part of every page</div><div>Own text {k}</div></div>") for k in range(8)]
@@ -84,6 +100,20 @@ def test_mix_reaches_the_targets(stored):
     assert mixing.mix(stored([])).count() == 0
 
 
+def test_mix_does_not_depend_on_how_files_are_split(spark, tmp_path):
+    pick = random.Random(6)
+    rows = [(k, "w " * pick.randint(1, 30), "big" if k % 9 else "small", k) for k in range(25_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row_number long")
+    taken = []
+    for parts in (3, 17):
+        docs.repartition(parts).write.parquet(str(tmp_path / str(parts)))
+        stored = spark.read.parquet(str(tmp_path / str(parts)))
+        taken.append({r.doc_id: r.taken for r in mixing.mix(stored).collect()})
+    assert taken[0] == taken[1] and len(taken[0]) == len(rows)
+    mixed = mixing.mixed_documents(stored)
+    assert mixed.columns == [*docs.columns, "copies"] and mixed.filter("doc_id <> _row_number").isEmpty()
+
+
 def test_flight_keeps_both_totals():
     size, chance = np.random.default_rng(3).integers(1, 500, 4000), np.full(4000, 0.3)
     flown = mixing.flight(size, chance, 1, land=False)
