@@ -11,15 +11,18 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.catalog import checkpoint_root
 from marquee.llm import decontamination, exact_copies, mixing, near_copies, quality
+from marquee.llm.rows import free_name
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted to all labels, rejects."""
     weights = quality.fit(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs.withColumnRenamed("score", "_score"), weights).filter("score >= 0.5").drop("score").withColumnRenamed("_score", "score")
+    name = free_name(docs)
+    return quality.score(docs, weights, name=name).filter(F.col(name) >= 0.5).drop(name)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
