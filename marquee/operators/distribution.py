@@ -21,7 +21,7 @@ _open_blocks: list[list[str]] = []
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialize`` writes within this block when it ends.
 
-    Only tables written with ``keep=True`` may be read afterwards.
+    Only tables written with ``keep=True`` may be read afterwards; they belong to the block around this one, if any.
     """
     _open_blocks.append([])
     try:
@@ -42,8 +42,8 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
-    if _open_blocks and not keep:
-        _open_blocks[-1].append(path)
+    for block in _open_blocks[: len(_open_blocks) - keep][-1:]:
+        block.append(path)
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
