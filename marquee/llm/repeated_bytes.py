@@ -140,17 +140,25 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     kinds = materialize(kinds.filter("all > 1").select("half", "whole", "count", "single", "one"))
     known = found.filter("half IS NULL").select(ROW, "begin", "end")
     whole = found.join(kinds.filter("count > 1").select("half", "whole"), ["half", "whole"]).select(ROW, "begin", "end")
-    asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end", "middle")).alias("asked"))
-    groups = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked")
-    groups = materialize(groups.mapInArrow(_cores, f"{ROW} long, begin long, core long, bytes binary"))
-    shared = materialize(groups.groupBy("core").count().filter("count > 1").select("core"))
-    strings = groups.join(shared, "core").select(ROW, "begin", "bytes").mapInArrow(_strings, f"{ROW} long, at long, first long, second long")
-    strings = materialize(strings)
-    again = strings.join(materialize(strings.groupBy("first", "second").count().filter("count > 1").drop("count")), ["first", "second"])
-    single = again.select(ROW, F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
+    with working_tables(docs.sparkSession):
+        strings = _repeated_strings(texts, kinds)
+    single = strings.select(ROW, F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
     return known.union(whole).union(single)
 
 
+def _repeated_strings(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(row, at) of the repeated strings in those stretches that are not repeated as a whole."""
+    with working_tables(texts.sparkSession):  # the groups hold bytes, so they go first
+        asked = kinds.filter("single > 0").select("one.*").groupBy(ROW).agg(F.collect_list(F.struct("begin", "end", "middle")).alias("asked"))
+        groups = texts.join(materialize(asked).hint("merge"), ROW).select(ROW, "text", "asked")
+        groups = materialize(groups.mapInArrow(_cores, f"{ROW} long, begin long, core long, bytes binary"))
+        shared = materialize(groups.groupBy("core").count().filter("count > 1").select("core"))
+        strings = groups.join(shared, "core").select(ROW, "begin", "bytes").mapInArrow(_strings, f"{ROW} long, at long, first long, second long")
+        strings = materialize(strings, keep=True)
+    again = materialize(strings.groupBy("first", "second").count().filter("count > 1").drop("count"))
+    return materialize(strings.join(again, ["first", "second"]).select(ROW, "at"), keep=True)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
