@@ -1,27 +1 @@
-"""Column expressions shared by the catalogue jobs."""
-
-from marquee.functions.columns import (
-    exact_ratio,
-    ratio_score,
-    rating_weighted_score,
-    exact_product,
-    ingest_parts,
-    stamp_columns,
-    trim_control,
-    strip_suffix,
-    within_tolerance,
-    null_marker,
-)
-
-__all__ = [
-    "exact_ratio",
-    "ratio_score",
-    "rating_weighted_score",
-    "exact_product",
-    "ingest_parts",
-    "stamp_columns",
-    "trim_control",
-    "strip_suffix",
-    "within_tolerance",
-    "null_marker",
-]
+"""Column expressions of the library; see ``columns``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from marquee.catalog import checkpoint_root
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-# Folders of the working tables to delete, for each block of working_tables that is open.
-_open_blocks: list[list[str]] = []
+# Folders of the working tables to delete, for each block of working_tables that this thread has open.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 @contextmanager
@@ -23,12 +24,14 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
 
     Only tables written with ``keep=True`` may be read afterwards; they belong to the block around this one, if any.
     """
-    _open_blocks.append([])
+    own: list[str] = []
+    around = _open_blocks.set((*_open_blocks.get(), own))
     try:
         yield
     finally:
+        _open_blocks.reset(around)
         context = spark.sparkContext
-        for folder in _open_blocks.pop():
+        for folder in own:
             path = context._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -42,7 +45,8 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
-    for block in _open_blocks[: len(_open_blocks) - keep][-1:]:
+    blocks = _open_blocks.get()
+    for block in blocks[: len(blocks) - keep][-1:]:
         block.append(path)
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
