@@ -151,6 +151,25 @@ def replace_day(spark: SparkSession, df: DataFrame, table: str, run_instant, fmt
         ordered.write.insertInto(table, overwrite=True)
 
 
+def delete_rows(spark: SparkSession, table: str, keys: DataFrame, column: str) -> None:
+    """Delete the rows of ``table`` whose ``column`` is among ``keys`` (unique values), whatever their day.
+
+    Only days that hold such rows are written anew, each aside before it takes the old
+    one's place; days that hold nothing else are dropped. Running it again changes nothing.
+    """
+    stored, day = spark.table(table), F.concat_ws("-", *INGEST_COLUMNS)
+    marked = stored.join(keys.select(column, F.lit(True).alias("_gone")), column, "left").groupBy(day.alias("day"))
+    held = marked.agg(F.count(F.lit(1)).alias("rows"), F.count("_gone").alias("gone")).filter("gone > 0").collect()  # a row per day
+    emptied = {r.day for r in held if r.gone == r.rows}
+    rewritten = [r.day for r in held if r.gone < r.rows]
+    if rewritten:
+        kept = stored.filter(day.isin(rewritten)).join(keys, column, "left_anti").select(*stored.columns)
+        with session_setting(spark, _OVERWRITE_MODE, "dynamic"):
+            kept.write.insertInto(table, overwrite=True)
+    if emptied:
+        drop_partitions(spark, table, lambda partition: "-".join(partition[c] for c in INGEST_COLUMNS) in emptied)
+
+
 def day_filter(run_instant):
     """Rows of one load day: year, month and day must all match."""
     year, month, day = ingest_parts(run_instant)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.catalog import read_table
+from marquee.catalog import fresh_database, read_table, work_folder
 from marquee.operators import quality
 from marquee.operators.ranking import RATING_WEIGHTED
 from marquee.plans import report, report_audits
@@ -354,3 +354,34 @@ def recurring_collaborators(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.operators import profiles
 
     return profiles.recurring_collaborators(*_tables(spark, folder, "title_principals"))
+
+
+def people_rating_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """How high the films of each person are rated, other influences taken off."""
+    from marquee.operators.effects import rating_levels
+
+    return rating_levels(*_tables(spark, folder, "films", "film_ratings", "film_credits"))
+
+
+def catalog_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested document per title, exported as JSON lines to a new work folder and read back."""
+    from marquee.plans.search_documents import export_documents, search_documents
+
+    documents = search_documents(*_tables(spark, folder, "title_basics", "title_ratings", "title_akas", "title_principals", "name_basics"))
+    return export_documents(spark, documents, work_folder(spark, "documents"))
+
+
+def title_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every title's details, stored in a new database."""
+    from marquee.plans.catalogue import store_title_versions
+
+    table = f"{fresh_database(spark, 'history')}.title_versions"
+    return store_title_versions(spark, _lines(spark, folder), *_tables(spark, folder, "title_basics"), table)
+
+
+def restated_daily_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and repeated ratings files changed the daily rankings, stored in a new database."""
+    from marquee.plans.rankings import restate_rankings
+
+    db = fresh_database(spark, "rankings")
+    return restate_rankings(spark, _lines(spark, folder), *_tables(spark, folder, "title_basics"), f"{db}.rankings", f"{db}.ranking_changes")
