@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, folder), where the folder holds the tables that a stage
 looks things up in, and returns a DataFrame. A stage's result is written as Parquet
-and read again as the next one's documents, so a lost executor or a stopped run
-costs one stage at most.
+and read again as the next one's documents, so a lost executor costs one stage at
+most. A run with a name can be continued: started again, it skips finished stages.
 """
 
 from __future__ import annotations
@@ -54,10 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table of ``sf_dir``; returns the mixed documents."""
-    docs, out = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+def _finished(spark: SparkSession, folders: str) -> str | None:
+    """A folder matching ``folders`` that was written to its end, if there is one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the documents table of ``sf_dir``; returns the mixed documents.
+
+    Give each run over new documents its own ``name`` (letters, digits, - and _). The same
+    name continues a stopped run; without one, all stages run.
+    """
+    docs, out = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{checkpoint_root(spark)}/corpus-{name or uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{number}")
-        docs = spark.read.parquet(f"{out}/{number}")
+        done = _finished(spark, f"{out}/{number}-*")
+        if done is None:
+            done = f"{out}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(done)
+        docs = spark.read.parquet(done)
     return docs
