@@ -114,9 +114,8 @@ class Items:
         at = np.repeat(at, count)
         text = np.searchsorted(cuts, at, "right") - 1
         item, place = self.item[hit], self.place[hit]
-        pair = text * len(self.ids) + item
-        enough = np.bincount(pair, minlength=(len(cuts) - 1) * len(self.ids)) >= np.tile(self.bound, len(cuts) - 1)
-        inside = enough[pair] & (at + GRAM <= cuts[text + 1])
+        pair, of, shared = np.unique(text * len(self.ids) + item, return_inverse=True, return_counts=True)
+        inside = (shared >= self.bound[pair % len(self.ids)])[of] & (at + GRAM <= cuts[text + 1])
         text, item, place, at = text[inside], item[inside], place[inside], at[inside]
         width = self.edits[item] + 1
         band = (at - cuts[text] - place + self.sizes[item]) // width

@@ -131,3 +131,58 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
     assert result.columns == [*docs.columns, "copies"]
     assert 0 < result.count() < good.count() and result.filter("copies NOT IN (1, 2)").count() == 0
+
+
+def test_pipeline_run_continues_after_a_stop(stored, tmp_path, monkeypatch):
+    stored([(1, "a", None), (2, "b", None)]).write.parquet(str(tmp_path / "in" / "documents.parquet"))
+    calls = []
+
+    def drop_first(spark, docs, folder):
+        calls.append("first")
+        return docs.filter("doc_id > 1")
+
+    def may_stop(spark, docs, folder):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped on purpose")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", may_stop)])
+    spark, name = stored([]).sparkSession, f"test-{tmp_path.name}-{random.Random().getrandbits(64):x}"
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path / "in"), name)
+    for _ in range(2):
+        assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / "in"), name).collect()] == [2]
+    assert calls == ["first", "second", "second"]
+
+
+def _fewest_edits(item: str, text: str) -> int:
+    """The smallest edit distance between ``item`` and any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        below = [i]
+        for j, b in enumerate(text, 1):
+            below.append(min(row[j - 1] + (a != b), row[j] + 1, below[j - 1] + 1))
+        row = below
+    return min(row)
+
+
+def test_benchmark_passages_match_brute_force(stored):
+    """Made-up texts that hold items with up to nine random edits."""
+    pick = random.Random(11)
+    prose = lambda size: "".join(pick.choice("abcdefg hijk") for _ in range(size)).replace("  ", "ab").strip("abc ") + "x"
+    items = [prose(70) for _ in range(6)]
+    rows = []
+    for doc_id in range(60):
+        item = list(items[doc_id % 6])
+        for _ in range(doc_id % 10):
+            at = pick.randrange(len(item))
+            item[at] = pick.choice(["", "q", item[at] + "r"])
+        rows.append((doc_id, f"{prose(50)} {''.join(item)} {prose(60)}", None))
+    benchmark = stored(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(stored(rows), benchmark).collect()}
+    expected = {
+        (doc_id, k) for doc_id, text, _ in rows for k, item in enumerate(items)
+        if _fewest_edits(item, text) <= int(len(item) * decontamination.EDIT_SHARE)
+    }
+    assert 20 < len(expected) < 60 and found == expected
