@@ -36,9 +36,11 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
+def materialize(df: DataFrame, keep: bool = False, folders: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 
+    With ``folders``, each value of that column gets a folder of its own.
+
     Later uses read the written rows instead of recomputing them, a lost executor
     cannot take them away, and Spark knows their size in bytes when it picks a join.
     The shuffle files of the computation are removed once the rows are written.
@@ -51,7 +53,7 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=folders)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
