@@ -4,13 +4,15 @@ Texts are equal when they are identical after lower-casing the letters A-Z. Ever
 text gets a 64-bit key; the index holds one entry for each distinct key, in buckets
 that a directory addresses by the first bits of the key. A bucket with more keys
 than its capacity is split by one more bit, as often as needed. Copies share an
-entry, so a text with many copies fills no bucket. Keys that occur more than once
-then have their texts compared byte by byte; different texts under one key form a
-chain of entries.
+entry, so a text with many copies fills no bucket.
 
-Everything is DataFrame operations. Copies meet in aggregations that combine on the
-map side, so a text that makes up a third of the rows reaches the owner of its key
-as one row a task.
+The texts of keys that occur more than once go to shared files, one folder for each
+bucket. The tasks that write them own ranges of buckets and keys; a key with many
+copies spans several tasks, so a text may make up a third of the rows. The texts of a
+bucket's files are then compared byte by byte, and different texts under one key form
+a chain of entries. Of each text and file one row is left to be merged with the others.
+
+Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -76,9 +78,10 @@ def mark_copies(docs: DataFrame, capacity: int = BUCKET_KEYS) -> DataFrame:
     owned = materialize(
         entries.join(repeated, "key").select(ROW, "bucket", "key", F.struct("doc_id", ROW).alias("row"))
     )
+    texts = numbered(docs.select("text")).join(owned.hint("merge"), ROW).select("bucket", "key", "row", text.alias("text"))
+    buckets = materialize(texts.repartitionByRange("bucket", "key", f"row.{ROW}"), folders="bucket")
     chains = materialize(
-        numbered(docs.select("text")).join(owned.hint("merge"), ROW)
-        .groupBy("bucket", "key", text.alias("text"))
+        buckets.groupBy("bucket", "key", "text")
         .agg(F.max("row").alias("keep"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.unhex(F.sha2("text", 256)).alias("sha"), "keep", "group_size")
     )
