@@ -8,9 +8,13 @@ fixed discount on every count is handed to the shared backoff: the counts of the
 corpus. A rare expression therefore costs both classes the same, unless one of them
 has met it, or its first letters, more often than the corpus explains.
 
+An insult may also consist of ordinary words. So each model predicts a word from the one
+before it too, where labelled documents repeat the pair. Such a pair backs off to its
+counts over both classes, and these to the word models.
+
 A text is compared under the two models by log-likelihood ratios, normalised by length:
-over the whole text, and over the few different words with the highest ratios, as
-a few abusive words make a long text toxic. A logistic fit on labelled documents that the
+over the whole text, and over the few different words and pairs with the highest ratios,
+as a few abusive words make a long text toxic. A logistic fit on labelled documents that the
 models have not seen turns these figures into a score.
 """
 
@@ -37,6 +41,11 @@ LEAST_SHARED = 0.03
 CUTS = (3, 5)
 #: Numbers of words with the highest ratios whose mean counts.
 HIGHEST = (1, 2, 4)
+#: The same for pairs of words.
+HIGHEST_PAIRS = (1, 2)
+#: Labelled documents that must hold a pair of words before it counts.
+PAIR_PLACES = 2
+FIGURES = 2 + len(HIGHEST) + len(HIGHEST_PAIRS)
 FOLDS = 3
 _FLUSH = 2_000_000
 
@@ -54,6 +63,13 @@ def word_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.column_stack([hasher(starts, end) ^ np.uint64(k) for k, end in enumerate([*ends, stops])]), owner
 
 
+def word_pairs(paths: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """A hash of every word together with the word before it; 0 for the first word of a text."""
+    pairs = np.zeros(len(paths), np.uint64)
+    pairs[1:] = np.where(owner[1:] == owner[:-1], mix(paths[:-1, -1] + np.uint64(1)) ^ paths[1:, -1], np.uint64(0))
+    return pairs
+
+
 def _distinct(paths: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """One path for every different word of each text."""
     _, first = np.unique(paths[:, -1] ^ mix(owner.astype(np.uint64)), return_index=True)
@@ -112,6 +128,26 @@ def _sample_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), label], ["paths", "label"])
 
 
+class KeyTable:
+    """A sorted array of hashes that finds the places of others by their first 20 bits."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.starts = np.searchsorted(keys, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key in the array, or -1."""
+        place, open_keys = np.full(len(keys), -1), np.arange(len(keys))
+        at = self.starts[keys >> np.uint64(44)]
+        while len(open_keys):
+            inside = at < len(self.keys)
+            open_keys, at = open_keys[inside], at[inside]
+            node, key = self.keys[at], keys[open_keys]
+            place[open_keys[node == key]] = at[node == key]
+            open_keys, at = open_keys[node < key], at[node < key] + 1
+        return place
+
+
 class ClassModels:
     """Log-likelihood ratios, toxic to ordinary, of the pieces that the sample holds."""
 
@@ -151,48 +187,74 @@ class ClassModels:
             at, above = np.searchsorted(self.nodes, own[:, depth]), np.searchsorted(self.nodes, own[:, depth - 1])
             self.seen[at] = self.seen[above] + step[at]
         self.last += self.seen
-        self.starts = np.searchsorted(self.nodes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key among the nodes, or -1."""
-        place, open_keys = np.full(len(keys), -1), np.arange(len(keys))
-        at = self.starts[keys >> np.uint64(44)]
-        while len(open_keys):
-            inside = at < len(self.nodes)
-            open_keys, at = open_keys[inside], at[inside]
-            node, key = self.nodes[at], keys[open_keys]
-            place[open_keys[node == key]] = at[node == key]
-            open_keys, at = open_keys[node < key], at[node < key] + 1
-        return place
+        self.words = KeyTable(self.nodes)
+        logs = np.zeros((2, len(self.nodes)))
+        for depth in range(1, own.shape[1]):
+            at, above = np.searchsorted(self.nodes, own[:, depth]), np.searchsorted(self.nodes, own[:, depth - 1])
+            logs[:, at] = logs[:, above] + np.log(np.array(chances)[:, at])
+        self._fit_pairs(texts, labels, np.exp(logs))
+
+    def _fit_pairs(self, texts: list[np.ndarray], labels: np.ndarray, word_chances: np.ndarray) -> None:
+        """Ratios of the pairs of words that at least ``PAIR_PLACES`` texts hold."""
+        found = [np.zeros((0, 4), np.uint64)]
+        for text, label in zip(texts, labels, strict=True):
+            pairs, first = np.unique(word_pairs(text, np.zeros(len(text), np.int64)), return_index=True)
+            pairs, first = pairs[pairs != 0], first[pairs != 0]
+            found.append(np.column_stack([pairs, text[first - 1, -1], text[first, -1], np.full(len(first), label, np.uint64)]))
+        pairs, before, word, label = np.concatenate(found).T
+        keys, first, which = np.unique(pairs, return_index=True, return_inverse=True)
+        before, word = np.searchsorted(self.nodes, before[first]), np.searchsorted(self.nodes, word[first])
+
+        def smoothed(count: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+            """The chance of each pair's second word after its first."""
+            total, kinds = (np.bincount(before, x, len(self.nodes))[before] for x in (count, count > 0))
+            return np.where(total > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
+
+        places = np.bincount(which, minlength=len(keys))
+        own = [np.bincount(which[label == k], minlength=len(keys)) for k in (0, 1)]
+        ordinary, toxic = (smoothed(own[k], smoothed(places, word_chances[k][word])) for k in (0, 1))
+        self.pairs = KeyTable(keys[places >= PAIR_PLACES])
+        self.pair_ratios = np.log(toxic / ordinary)[places >= PAIR_PLACES].astype(np.float32)
 
     def ratios(self, paths: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio of every word: of the word if it is known, else of its longest known beginning."""
-        at = self.find(paths[:, -1])
+        at = self.words.find(paths[:, -1])
         total, rest = self.seen[at], np.flatnonzero(at < 0)
         for column in range(paths.shape[1] - 2, -1, -1):
-            at = self.find(paths[rest, column])
+            at = self.words.find(paths[rest, column])
             total[rest] = self.last[at]
             rest = rest[at < 0]
         total[rest] = self.last[0]
         return total
 
     def figures(self, paths: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-        """For each text the mean ratio of its words, and of its one, two, ... different words with the highest."""
-        result = np.zeros((texts, 1 + len(HIGHEST)))
+        """For each text the mean ratio of its words, and of its one, two, ... different words with
+        the highest; then what pairs add to the mean, and the same for the highest pairs."""
+        result = np.zeros((texts, FIGURES))
         if len(paths):
-            ratio = self.ratios(paths)
-            result[:, 0] = np.bincount(owner, ratio, texts) / np.maximum(np.bincount(owner, minlength=texts), 1)
-            high = np.flatnonzero(ratio > 0.5)
-            _, first = np.unique(paths[high, -1] ^ mix(owner[high].astype(np.uint64)), return_index=True)
-            high = high[first]
-            high = high[np.lexsort((-ratio[high], owner[high]))]
-            place = np.arange(len(high)) - np.searchsorted(owner[high], owner[high])
-            for k, words in enumerate(HIGHEST, 1):
-                top = high[place < words]
-                result[:, k] = np.bincount(owner[top], ratio[top], texts) / words
+            size = np.maximum(np.bincount(owner, minlength=texts), 1)
+            ratio, pairs = self.ratios(paths), word_pairs(paths, owner)
+            result[:, 0] = np.bincount(owner, ratio, texts) / size
+            result[:, 1 : 1 + len(HIGHEST)] = _highest(ratio, paths[:, -1], owner, texts, HIGHEST)
+            at = self.pairs.find(pairs)
+            known = np.flatnonzero(at >= 0)
+            together = self.pair_ratios[at[known]]
+            result[:, 1 + len(HIGHEST)] = np.bincount(owner[known], together - ratio[known], texts) / size
+            result[:, 2 + len(HIGHEST) :] = _highest(together, pairs[known], owner[known], texts, HIGHEST_PAIRS)
         return result
 
 
+def _highest(ratio: np.ndarray, key: np.ndarray, owner: np.ndarray, texts: int, numbers: tuple[int, ...]) -> np.ndarray:
+    """For each text the mean of its highest ratios, one for each different key, for each of ``numbers``."""
+    high = np.flatnonzero(ratio > 0.5)
+    _, first = np.unique(key[high] ^ mix(owner[high].astype(np.uint64)), return_index=True)
+    high = high[first]
+    high = high[np.lexsort((-ratio[high], owner[high]))]
+    place = np.arange(len(high)) - np.searchsorted(owner[high], owner[high])
+    tops = [high[place < number] for number in numbers]
+    return np.column_stack([np.bincount(owner[top], ratio[top], texts) / number for top, number in zip(tops, numbers, strict=True)])
+
+
 def logistic(figures: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Coefficients (last: constant) of a logistic fit by Newton steps."""
     x = np.column_stack([figures, np.ones(len(figures))])
@@ -225,7 +287,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
         return ClassModels([t for t, u in zip(texts, use, strict=True) if u], known[use], nodes, places, total // (len(CUTS) + 1))
 
     # Each part is scored by models fitted to the others; the final models see all.
-    figures, part = np.zeros((len(texts), 1 + len(HIGHEST))), np.arange(len(texts)) % FOLDS
+    figures, part = np.zeros((len(texts), FIGURES)), np.arange(len(texts)) % FOLDS
     for fold in range(FOLDS):
         fitted = models(part != fold)
         for i in np.flatnonzero(part == fold):

@@ -33,6 +33,21 @@ def test_classifiers_on_odd_rows(stored):
     assert quality.score(docs.limit(0), quality.fit(docs, known)).count() == 0
 
 
+def test_toxic_pairs_of_ordinary_words(stored):
+    """Made-up texts: both classes use the same words, only toxic ones put two of them together."""
+    pick, words = random.Random(4), [a + b + c for a in "bdfgklmnpr" for b in ("ar", "ole", "ist", "ung") for c in "aeioumnrst"]
+
+    def text(toxic: int) -> str:
+        parts = [*pick.choices(words, k=30), *(["green door"] if toxic else ["green", "or", "door"])]
+        pick.shuffle(parts)
+        return " ".join(parts) if toxic else " ".join(parts).replace("green door", "door green")
+
+    docs = stored([(k, text(k % 2), None) for k in range(600)])
+    known = stored([(k, k % 2) for k in range(400)], "doc_id long, toxic int")
+    found = toxicity.score(docs, toxicity.fit(docs, known)).filter("doc_id >= 400").collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in found]) >= 0.95
+
+
 def test_benchmark_passages_with_edits(stored):
     edited = ITEM.replace("quick", "quack").replace("seven", "sevn").upper()
     rows = [(1, f"Before it. {ITEM}, and after.", None), (2, f"x {edited}!", None), (3, ITEM[: len(ITEM) // 2], None), (4, None, None), (5, "", None), (6, f"é\n{ITEM}", "s")]
