@@ -63,10 +63,14 @@ def word_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.column_stack([hasher(starts, end) ^ np.uint64(k) for k, end in enumerate([*ends, stops])]), owner
 
 
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before + np.uint64(1)) ^ word
+
+
 def word_pairs(paths: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """A hash of every word together with the word before it; 0 for the first word of a text."""
     pairs = np.zeros(len(paths), np.uint64)
-    pairs[1:] = np.where(owner[1:] == owner[:-1], mix(paths[:-1, -1] + np.uint64(1)) ^ paths[1:, -1], np.uint64(0))
+    pairs[1:] = np.where(owner[1:] == owner[:-1], _pair(paths[:-1, -1], paths[1:, -1]), np.uint64(0))
     return pairs
 
 
@@ -196,25 +200,31 @@ class ClassModels:
 
     def _fit_pairs(self, texts: list[np.ndarray], labels: np.ndarray, word_chances: np.ndarray) -> None:
         """Ratios of the pairs of words that at least ``PAIR_PLACES`` texts hold."""
-        found = [np.zeros((0, 4), np.uint64)]
-        for text, label in zip(texts, labels, strict=True):
-            pairs, first = np.unique(word_pairs(text, np.zeros(len(text), np.int64)), return_index=True)
-            pairs, first = pairs[pairs != 0], first[pairs != 0]
-            found.append(np.column_stack([pairs, text[first - 1, -1], text[first, -1], np.full(len(first), label, np.uint64)]))
-        pairs, before, word, label = np.concatenate(found).T
-        keys, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-        before, word = np.searchsorted(self.nodes, before[first]), np.searchsorted(self.nodes, word[first])
+        nodes, counted = len(self.nodes), []
+        for label in (0, 1):
+            found = [np.zeros(0, np.int64)]
+            for text in (t for t, y in zip(texts, labels, strict=True) if y == label):
+                word = np.searchsorted(self.nodes, text[:, -1])
+                found.append(np.unique(word[:-1] * nodes + word[1:]))
+            counted.append(np.unique(np.concatenate(found), return_counts=True))
+        keys = np.union1d(counted[0][0], counted[1][0])
+        before, word = np.divmod(keys, nodes)
+        own = np.zeros((2, len(keys)), np.int64)
+        for count, (found, places) in zip(own, counted, strict=True):
+            count[np.searchsorted(keys, found)] = places
 
         def smoothed(count: np.ndarray, backoff: np.ndarray) -> np.ndarray:
             """The chance of each pair's second word after its first."""
-            total, kinds = (np.bincount(before, x, len(self.nodes))[before] for x in (count, count > 0))
+            total, kinds = (np.bincount(before, x, nodes)[before] for x in (count, count > 0))
             return np.where(total > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
 
-        places = np.bincount(which, minlength=len(keys))
-        own = [np.bincount(which[label == k], minlength=len(keys)) for k in (0, 1)]
+        places = own.sum(0)
         ordinary, toxic = (smoothed(own[k], smoothed(places, word_chances[k][word])) for k in (0, 1))
-        self.pairs = KeyTable(keys[places >= PAIR_PLACES])
-        self.pair_ratios = np.log(toxic / ordinary)[places >= PAIR_PLACES].astype(np.float32)
+        often = np.flatnonzero(places >= PAIR_PLACES)
+        pairs = _pair(self.nodes[before[often]], self.nodes[word[often]])
+        order = np.argsort(pairs)
+        self.pairs = KeyTable(pairs[order])
+        self.pair_ratios = np.log(toxic / ordinary)[often][order].astype(np.float32)
 
     def ratios(self, paths: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio of every word: of the word if it is known, else of its longest known beginning."""
