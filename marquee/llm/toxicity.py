@@ -207,24 +207,29 @@ class ClassModels:
                 word = np.searchsorted(self.nodes, text[:, -1])
                 found.append(np.unique(word[:-1] * nodes + word[1:]))
             counted.append(np.unique(np.concatenate(found), return_counts=True))
-        keys = np.union1d(counted[0][0], counted[1][0])
+        keys, places = np.unique(np.concatenate([found for found, _ in counted]), return_counts=True)
+        contexts = [(np.bincount(found // nodes, count, nodes), np.bincount(found // nodes, minlength=nodes)) for found, count in counted]
+        for found, count in counted:
+            places[np.searchsorted(keys, found)] += count - 1
+        contexts.append((contexts[0][0] + contexts[1][0], np.bincount(keys // nodes, minlength=nodes)))
+        # Pairs in a single text count for their first word's totals only.
+        keys, places = keys[places >= PAIR_PLACES], places[places >= PAIR_PLACES]
         before, word = np.divmod(keys, nodes)
-        own = np.zeros((2, len(keys)), np.int64)
-        for count, (found, places) in zip(own, counted, strict=True):
-            count[np.searchsorted(keys, found)] = places
 
-        def smoothed(count: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+        def smoothed(count: np.ndarray, context: tuple[np.ndarray, np.ndarray], backoff: np.ndarray) -> np.ndarray:
             """The chance of each pair's second word after its first."""
-            total, kinds = (np.bincount(before, x, nodes)[before] for x in (count, count > 0))
+            total, kinds = (x[before] for x in context)
             return np.where(total > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
 
-        places = own.sum(0)
-        ordinary, toxic = (smoothed(own[k], smoothed(places, word_chances[k][word])) for k in (0, 1))
-        often = np.flatnonzero(places >= PAIR_PLACES)
-        pairs = _pair(self.nodes[before[often]], self.nodes[word[often]])
+        chances = []
+        for (found, count), context, words in zip(counted, contexts, word_chances, strict=False):
+            at = np.minimum(np.searchsorted(found, keys), max(0, len(found) - 1))
+            own = np.where(found[at] == keys, count[at], 0) if len(found) else np.zeros(len(keys))
+            chances.append(smoothed(own, context, smoothed(places, contexts[2], words[word])))
+        pairs = _pair(self.nodes[before], self.nodes[word])
         order = np.argsort(pairs)
         self.pairs = KeyTable(pairs[order])
-        self.pair_ratios = np.log(toxic / ordinary)[often][order].astype(np.float32)
+        self.pair_ratios = np.log(chances[1] / chances[0])[order].astype(np.float32)
 
     def ratios(self, paths: np.ndarray) -> np.ndarray:
         """The log-likelihood ratio of every word: of the word if it is known, else of its longest known beginning."""
