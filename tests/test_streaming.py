@@ -7,7 +7,8 @@ import datetime as dt
 from marquee.catalog import fresh_database
 from marquee.sources import deliveries as landed
 from marquee.operators.dated_tables import session_setting
-from marquee.streaming.deliveries import LatestRatings, Quarantine, RatingsIngest, start_daily_line_counts
+from marquee.plans.deliveries import read_replayed
+from marquee.streaming.deliveries import LatestRatings, Quarantine, RatingsIngest, start_daily_line_counts, start_ratings_ingest
 
 T0 = dt.datetime(2024, 1, 2, 5, 0, 0)
 HEADER = "tconst\taverageRating\tnumVotes"
@@ -82,6 +83,17 @@ def test_daily_counts_stream_runs(spark, tmp_path):
     assert {(str(r.business_date), r.files, r.data_lines, r.late_dropped) for r in spark.table(table).collect()} == {("2024-01-01", 2, 7, 0), ("2024-01-02", 0, 0, 1)}
 
 
+def test_replayed_table_is_read_again_after_a_restart(spark, tmp_path):
+    # Made-up files: the second run of the stream replaces the file that the first one loaded.
+    table = f"{fresh_database(spark, 'stream_test')}.ratings"
+    for hours, votes in ((0, 10), (30, 11)):
+        folder = tmp_path / "landing" / landed.arrival_folder(T0 + dt.timedelta(hours=hours))
+        folder.mkdir(parents=True)
+        (folder / A).write_text(f"{HEADER}\ntt1\t5.0\t{votes}\n")
+        start_ratings_ingest(spark, str(tmp_path / "landing"), table, str(tmp_path / "progress")).awaitTermination()
+        assert [r.numVotes for r in read_replayed(spark, table).collect()] == [votes]
+
+
 def test_lines_are_numbered_across_blocks(spark, tmp_path):
     folder = tmp_path / landed.arrival_folder(T0)
     folder.mkdir()
