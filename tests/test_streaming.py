@@ -94,6 +94,19 @@ def test_replayed_table_is_read_again_after_a_restart(spark, tmp_path):
         assert [r.numVotes for r in read_replayed(spark, table).collect()] == [votes]
 
 
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    # Made-up files.
+    for k in range(40):
+        folder = tmp_path / "landing" / landed.arrival_folder(T0 + dt.timedelta(minutes=k))
+        folder.mkdir(parents=True)
+        (folder / A).write_text(f"{HEADER}\ntt1\t5.0\t{k}\n")
+    table = f"{fresh_database(spark, 'stream_test')}.ratings"
+    query = start_ratings_ingest(spark, str(tmp_path / "landing"), table, str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert [r.numVotes for r in read_replayed(spark, table).collect()] == [39]
+
+
 def test_lines_are_numbered_across_blocks(spark, tmp_path):
     folder = tmp_path / landed.arrival_folder(T0)
     folder.mkdir()
