@@ -7,7 +7,7 @@ distinct ``(id, ordering)`` pair stands for one logical row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -91,19 +91,22 @@ def known_for_resolution(people: DataFrame, titles: DataFrame) -> DataFrame:
 def people_credit_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
     """Credit, title and category counts for every person id in the credits, known or not.
 
-    Credits are de-duplicated on ``(tconst, ordering)`` first, a shuffle on the
-    credit key rather than on the person, so a person holding a large share of
-    all credits does not gather in one task; the per-person counts are then
-    combined map-side before their own shuffle.
+    Credits are dealt out by title and sorted there, which puts repeated rows side by side
+    and marks one credit of each person to count the title. Rows then combine by person and
+    category, so a person holding a large share of all credits does not gather in one task,
+    and no task has to remember all titles of its people.
     """
-    counts = (
-        distinct_credits(credits.select("tconst", "ordering", "nconst", "category"))
-        .groupBy("nconst")
-        .agg(
-            F.count(F.lit(1)).alias("credits"),
-            F.countDistinct("tconst").alias("titles"),
-            F.countDistinct("category").alias("categories"),
-        )
+    of_title = Window.partitionBy("tconst", "nconst").orderBy("ordering", "category")
+    place = F.struct("ordering", "category")
+    marked = credits.select("tconst", "ordering", "nconst", "category").repartition("tconst").select(
+        "nconst", "category", F.lag(place).over(of_title).eqNullSafe(place).alias("_copy"),
+        (F.col("tconst").isNotNull() & (F.row_number().over(of_title) == 1)).alias("_title"),
+    ).filter(~F.col("_copy"))
+    by_category = marked.groupBy("nconst", "category").agg(
+        F.count(F.lit(1)).alias("credits"), F.count_if("_title").alias("titles")
+    )
+    counts = by_category.groupBy("nconst").agg(
+        F.sum("credits").alias("credits"), F.sum("titles").alias("titles"), F.count("category").alias("categories")
     )
     return counts.join(_keys(people, "nconst", "_known"), "nconst", "left").select(
         "nconst", "credits", "titles", "categories", F.col("_known").isNotNull().alias("known")

@@ -54,3 +54,9 @@ def test_no_python_evaluation_in_delivery_jobs(spark, data_dir):
                  "validate_delivery_files", "title_changes_from_deliveries"):
         text = plan(getattr(jobs, name)(spark, data_dir))
         assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_people_credit_counts_keeps_no_distinct_lists(spark, data_dir):
+    text = plan(jobs.people_credit_counts(spark, data_dir))
+    assert "Expand" not in text  # several distinct counts at once would copy every credit for each
+    assert not any(node in text for node in PYTHON_NODES)
