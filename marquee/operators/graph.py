@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.distribution import materialize
+from marquee.operators.distribution import distinct_rows, materialize
 
 
 def person_title_edges(credits: DataFrame) -> DataFrame:
     """Distinct (nconst, tconst) pairs: repeated rows and several roles on one title collapse."""
-    return materialize(credits.select("nconst", "tconst").distinct())
+    return materialize(distinct_rows(credits.select("nconst", "tconst")))
 
 
 def connected_components(credits: DataFrame) -> DataFrame:

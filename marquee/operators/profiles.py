@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.distribution import materialize
+from marquee.operators.distribution import distinct_rows, materialize, tasks_for
 
 
 def most_frequent(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -48,15 +48,17 @@ def recurring_collaborators(credits: DataFrame, least: int = 2) -> DataFrame:
 
     People on fewer titles with company can't be in such a pair and are dropped first,
     which leaves out most of the long tail. Pairs meet on their title and are counted by
-    pair, so one person's pairs are spread over all tasks.
+    pair, so one person's pairs are spread over all tasks, whose number grows with the pairs.
     """
-    links = materialize(credits.select("tconst", "nconst").filter("tconst IS NOT NULL AND nconst IS NOT NULL").distinct())
+    links = materialize(distinct_rows(credits.select("tconst", "nconst").filter("tconst IS NOT NULL AND nconst IS NOT NULL")))
     shared = links.groupBy("tconst").count().filter("count > 1").select("tconst")
     links = materialize(links.join(shared, "tconst"))
     often = materialize(links.groupBy("nconst").count().filter(F.col("count") >= least).select("nconst"))
     links = materialize(links.join(often, "nconst"))
+    people = F.col("count")
+    tasks = tasks_for(links.groupBy("tconst").count().agg(F.sum(people * (people - 1) / 2)).first()[0] or 0)
     a, b = links.select("tconst", F.col("nconst").alias("person_a")), links.select("tconst", F.col("nconst").alias("person_b"))
-    pairs = a.join(b, "tconst").filter("person_a < person_b")
+    pairs = a.join(b, "tconst").filter("person_a < person_b").select("person_a", "person_b").repartition(tasks, "person_a", "person_b")
     return pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared_titles")).filter(F.col("shared_titles") >= least)
 
 
