@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -48,6 +49,19 @@ def test_toxic_pairs_of_ordinary_words(stored):
     assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in found]) >= 0.95
 
 
+def test_toxicity_sample_takes_few_bytes_a_word(stored):
+    words = 20_000
+    docs = stored([(k, f"word{k} and some more " * (words // 4), None) for k in range(320)])
+    known = stored([(k, k % 2) for k in range(320)], "doc_id long, toxic int")
+    tracemalloc.start()
+    try:
+        toxicity.fit(docs, known)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * 320 * words
+
+
 def test_benchmark_passages_with_edits(stored):
     edited = ITEM.replace("quick", "quack").replace("seven", "sevn").upper()
     rows = [(1, f"Before it. {ITEM}, and after.", None), (2, f"x {edited}!", None), (3, ITEM[: len(ITEM) // 2], None), (4, None, None), (5, "", None), (6, f"é\n{ITEM}", "s")]
