@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marquee.catalog import fresh_database, read_table
+from marquee.operators import effects
 from marquee.operators.dated_tables import append_day
 from marquee.operators.effects import rating_levels
 from marquee.plans import catalogue, deliveries, erasure, jobs, rankings, report, search_documents
@@ -129,3 +130,16 @@ def test_rating_levels_match_the_exact_solution(spark, small_dir):
     assert all(abs(found[p][1] - y.mean() - effects[j]) < 0.002 for p, j in people.items())
     assert all(found[p][0] == np.count_nonzero(a[:, j]) for p, j in people.items())
     assert rating_levels(films.limit(0), ratings, credits).isEmpty()
+
+
+def test_rating_levels_of_a_person_with_very_many_films(spark, monkeypatch):
+    """Their films are listed in several rows, and each still counts once."""
+    monkeypatch.setattr(effects, "LISTED_FILMS", 3)
+    films = spark.createDataFrame([(k, "movie", None) for k in range(12)], "filmId long, titleType string, genres string")
+    ratings = spark.createDataFrame([(k, float(k % 5)) for k in range(12)], "filmId long, averageRating double")
+    credits = spark.createDataFrame([(k, p) for k in range(12) for p in (7, 7, 8)[: 2 + k % 2]], "filmId long, personId long")
+    a = np.array([(1, 1 / (1 + k % 2), k % 2 / 2) for k in range(12)])
+    y = np.array([float(k % 5) for k in range(12)])
+    exact = y.mean() + np.linalg.solve(a.T @ a + np.eye(3), a.T @ (y - y.mean()))
+    found = {r.personId: (r.films, r.rating_level) for r in rating_levels(films, ratings, credits).collect()}
+    assert found == {7: (12, pytest.approx(exact[1], abs=0.002)), 8: (6, pytest.approx(exact[2], abs=0.002))}
