@@ -3,18 +3,28 @@
 The graph is never expanded into person pairs (a title with n people would give
 n^2 pairs). Every algorithm works on the bipartite person-title edges instead:
 a step from people to people is a step to their titles and back. Each round
-is a pair of joins and map-side-combined aggregations; rounds are written to
+(but for the rank, see ``people_rank``) is a pair of joins and map-side-combined aggregations; rounds are written to
 the checkpoint folder so lineage stays short and a lost executor costs one
 round. Adaptive execution splits the partitions of heavily credited people.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.dated_tables import session_setting
 from marquee.operators.distribution import distinct_rows, materialize
 
+#: Blocks of titles and groups of people in the rank's walk. There are as many for small inputs as for large
+#: ones, up to ``BLOCK_LINKS`` links in a block, so that what a round exchanges grows with the links and no faster.
+RANK_BLOCKS = 24
+BLOCK_LINKS = 8_000_000
+#: Rounds that run as one job before their result is written to the checkpoint folder.
+ROUNDS_AT_ONCE = 5
+
 
 def person_title_edges(credits: DataFrame) -> DataFrame:
     """Distinct (nconst, tconst) pairs: repeated rows and several roles on one title collapse."""
@@ -88,36 +98,49 @@ def people_rank(credits: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     A walker on a person moves to one of their titles, then to one of the
     people credited on it, or restarts at a random person with probability
-    1 - ``damping``. Ranks sum to 1.
+    1 - ``damping``. Ranks sum to 1. The links stay in blocks of titles; a round
+    only exchanges ranks with them (see ``link_blocks``).
     """
+    from marquee.operators import link_blocks as walk
+
+    spark = credits.sparkSession
     edges = person_title_edges(credits)
-    person_degree = materialize(edges.groupBy("nconst").agg(F.count(F.lit(1)).alias("_pd")))
-    title_degree = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_td"))
-    weighted = materialize(
-        edges.join(person_degree, "nconst").join(title_degree, "tconst").select(
-            "nconst", "tconst", (1.0 / F.col("_pd")).alias("_out"), (1.0 / F.col("_td")).alias("_in")
-        )
+    parts = max(RANK_BLOCKS, math.ceil(edges.count() / BLOCK_LINKS))
+    people = materialize(
+        edges.select("nconst").repartition(parts, "nconst").distinct().withColumn("person", F.monotonically_increasing_id())
     )
-    people = person_degree.count()
-    rank = materialize(person_degree.select("nconst", F.lit(1.0 / people).alias("rank")))
-    for _ in range(iterations):
-        to_titles = (
-            weighted.join(rank, "nconst")
-            .groupBy("tconst")
-            .agg(F.sum(F.col("rank") * F.col("_out")).alias("_m"))
-        )
-        back = (
-            weighted.join(to_titles, "tconst")
-            .groupBy("nconst")
-            .agg(F.sum(F.col("_m") * F.col("_in")).alias("_m"))
-        )
-        rank = materialize(
-            person_degree.join(back, "nconst", "left").select(
-                "nconst",
-                (F.lit((1.0 - damping) / people) + F.lit(damping) * F.coalesce("_m", F.lit(0.0))).alias("rank"),
-            )
-        )
-    return rank
+    count = people.count()
+    if not count or not iterations:
+        return people.select("nconst", F.lit(1.0 / max(count, 1)).alias("rank"))
+    links = edges.join(people, "nconst", "left").select("tconst", "person").repartition(parts, "tconst")
+    blocks = materialize(
+        links.select(F.spark_partition_id().alias("block"), "tconst", "person").mapInArrow(walk.link_block, walk.BLOCK_SCHEMA)
+    )
+    restart = (1.0 - damping) / count
+    # Kept by block and by group, so that a round moves neither.
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        routes = blocks.select("block", "people", "links").mapInArrow(walk.routes, walk.ROUTE_SCHEMA)
+        routes = routes.repartition(parts, "group").persist()
+        blocks = blocks.select("block", "title", "person", "weight").repartition(parts, "block").persist()
+        try:
+            by_group, by_block = routes.groupBy("group"), blocks.groupBy("block")
+            handed = by_group.applyInArrow(lambda known: walk.first_handed(known, 1.0 / count), walk.SHARE_SCHEMA)
+            for done in range(1, iterations + 1):
+                shares = by_block.cogroup(handed.groupBy("block")).applyInArrow(walk.share, walk.SHARE_SCHEMA)
+                by_people = by_group.cogroup(shares.groupBy("group"))
+                if done < iterations:
+                    handed = by_people.applyInArrow(
+                        lambda known, got: walk.hand_on(known, walk.gather(known, got, restart, damping)), walk.SHARE_SCHEMA)
+                if done % ROUNDS_AT_ONCE == 0 and done < iterations:
+                    handed = materialize(handed)
+            ranks = materialize(by_people.applyInArrow(
+                lambda known, got: walk.group_ranks(known, walk.gather(known, got, restart, damping)), walk.RANK_SCHEMA))
+        finally:
+            routes.unpersist()
+            blocks.unpersist()
+    # Who has no links that lead anywhere only gets restarts.
+    ranked = ranks.mapInArrow(walk.person_ranks, "person long, rank double")
+    return materialize(people.join(ranked, "person", "left").select("nconst", F.coalesce("rank", F.lit(restart)).alias("rank")))
 
 
 # Expected-result SQL (DuckDB dialect, recursive CTEs keyed by person) used to test the walks.

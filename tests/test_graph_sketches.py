@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marquee.operators import sketches
+from marquee.operators import graph, link_blocks, sketches
 from marquee.plans import jobs
 from tests.compare import duckdb_result
 
@@ -93,6 +94,35 @@ def test_people_rank_matches_power_iteration(spark, data_dir, edges):
     assert max(abs(got[p] - rank[index[p]]) for p in people) < 1e-12
 
 
+def test_people_rank_with_missing_ids_and_many_blocks(spark, monkeypatch):
+    # Made-up credits: repeated rows, a person without an id and a title without one.
+    links = {("a", "t1"), ("b", "t1"), ("b", "t2"), ("c", "t2"), ("c", None), (None, "t1"), ("d", None)} | {("b", f"u{k}") for k in range(40)}
+    monkeypatch.setattr(graph, "BLOCK_LINKS", 1)
+    got = graph.people_rank(spark.createDataFrame([*links, ("a", "t1")], "nconst string, tconst string"), iterations=7)
+    degree, size = Counter(p for p, _ in links), Counter(t for _, t in links)
+    rank = dict.fromkeys(degree, 1 / 5)
+    for _ in range(7):
+        held, new = Counter(), dict.fromkeys(degree, 0.15 / 5)
+        whole = [(p, t) for p, t in links if p and t]
+        for person, title in whole:
+            held[title] += rank[person] / degree[person]
+        for person, title in whole:
+            new[person] += 0.85 * held[title] / size[title]
+        rank = new
+    assert {r.nconst: r.rank for r in got.collect()} == pytest.approx(rank, rel=1e-12)
+
+
+def test_rank_walk_exchanges_one_number_for_a_person_of_a_block():
+    # Two people on the same 1,000 titles.
+    rows = {"block": [0] * 2000, "tconst": [f"t{k // 2}" for k in range(2000)], "person": [k % 2 for k in range(2000)]}
+    (block,) = link_blocks.link_block(iter([pa.RecordBatch.from_pydict(rows)]))
+    (route,) = link_blocks.routes(iter([block]))
+    handed = link_blocks.first_handed(pa.Table.from_batches([route]), 0.5)
+    shares = link_blocks.share(pa.Table.from_batches([block]), handed)
+    assert np.frombuffer(handed["value"][0].as_py()).tolist() == [0.0005, 0.0005]
+    assert np.frombuffer(shares["value"][0].as_py()).tolist() == pytest.approx([0.5, 0.5])
+
+
 def test_heavy_hitters_meet_their_bounds(spark, data_dir):
     _, rows = duckdb_result(data_dir, sketches.EXACT_CREDIT_HOLDERS_SQL)
     exact = {r[0]: r[1] for r in rows}
