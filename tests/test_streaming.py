@@ -59,6 +59,18 @@ def test_ingest_and_quarantine_are_idempotent_per_batch(spark):
     assert spark.table(f"{db}.loaded").count() == 1
 
 
+def test_many_files_of_a_day_share_its_folder(spark):
+    # Made-up deliveries: twenty files of one day, then one of them corrected and one withdrawn.
+    table = f"{fresh_database(spark, 'stream_test')}.ratings"
+    names = [A.replace("s000", f"s{k:03}") for k in range(20)]
+    ingest, later = RatingsIngest(table), T0 + dt.timedelta(days=1)
+    ingest.apply(spark, _lines(spark, [row for k, name in enumerate(names) for row in _delivery(name, T0, f"tt{k}\t5.0\t{k}")]))
+    ingest.apply(spark, _lines(spark, _delivery(names[3], later, "tt3\t5.0\t99") + _delivery(names[4], later)))
+    assert {r.source_file: r.numVotes for r in read_replayed(spark, table).collect()} == {
+        name: 99 if k == 3 else k for k, name in enumerate(names) if k != 4}
+    assert [r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["IngestYear=2024/IngestMonth=01/IngestDay=01"]
+
+
 def test_older_deliveries_never_replace_newer_ones(spark):
     # Made-up deliveries of one file: the newest arrives first, then an older one; the second file's newest one is empty.
     db = fresh_database(spark, "stream_test")
